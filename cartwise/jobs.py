@@ -100,6 +100,14 @@ ANALYSES: dict[str, Analysis] = {
     ),
 }
 
+# DuckDB reference queries of the analyses above, by name.
+ANALYSIS_SQL: dict[str, str] = {
+    name: getattr(module, f"{name.upper()}_SQL")
+    for module in (quality, customers, sales, products, retention)
+    for name in ANALYSES
+    if hasattr(module, f"{name.upper()}_SQL")
+}
+
 # The five dashboard panels.
 DASHBOARD_PANELS = [
     "conversion_funnel",
@@ -110,6 +118,18 @@ DASHBOARD_PANELS = [
 ]
 
 
+
+def _row_counts_sql(label: str, names: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS {label}, (SELECT count(*) FROM ({ANALYSIS_SQL[n]})) AS row_count"
+        for n in names
+    )
+
+
+DASHBOARD_REFRESH_SQL = _row_counts_sql("panel", DASHBOARD_PANELS)
+ANALYSIS_REPORT_RUN_SQL = _row_counts_sql("analysis", list(ANALYSES))
+
+
 def _tables(spark: SparkSession, path: str) -> ShopTables:
     return load_shop_tables(spark, path)
 

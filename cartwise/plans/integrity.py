@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartwise.functions.numeric import exact_sum
 from cartwise.operators.profile import column_profile
 from cartwise.plans import _sql
+from cartwise.sources.schemas import SHOP_SCHEMAS
 
 
 def order_line_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -161,3 +162,19 @@ FROM {c}
 REFERENTIAL_INTEGRITY_REPORT_SQL = "\nUNION ALL\n".join(
     _REF.format(c=c, cc=cc, p=p, pc=pc) for c, cc, p, pc in REFERENCES
 )
+
+
+def _profile_sql(table: str, col: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS total_records,
+       count(*) - count({col}) AS missing,
+       {_sql.pct(f'count(*) - count({col})', 'count(*)')} AS pct_missing,
+       count(DISTINCT {col}) AS distinct_values,
+       (SELECT count(*) FROM (SELECT {col} FROM {table} WHERE {col} IS NOT NULL
+                              GROUP BY {col} HAVING count(*) > 1)) AS repeated_values
+FROM {table}"""
+
+
+DATA_QUALITY_REPORT_SQL = "\nUNION ALL".join(
+    _profile_sql(t, f.name) for t, s in SHOP_SCHEMAS.items() for f in s.fields
+)

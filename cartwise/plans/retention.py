@@ -467,3 +467,22 @@ t AS (SELECT user_id, recency_days, frequency, monetary,
              CAST(1 + (5 * sm) // n AS INTEGER) AS m_score FROM s)
 SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_segment FROM t
 """
+
+EXECUTIVE_SUMMARY_SQL = f"""
+WITH u AS (SELECT DISTINCT user_id FROM shop_users WHERE user_id IS NOT NULL),
+k AS (SELECT u.user_id, count(o.order_id) AS k FROM u
+      LEFT JOIN shop_orders o ON o.user_id = u.user_id AND o.{_sql.FULFILLED} GROUP BY u.user_id),
+s AS (SELECT count(*) AS total_users, count(*) FILTER (WHERE k >= 1) AS buyers,
+             count(*) FILTER (WHERE k >= 2) AS repeat_buyers FROM k),
+r AS (SELECT CAST(sum(total_amount) AS DECIMAL(38,2)) AS fulfilled_revenue FROM shop_orders WHERE {_sql.FULFILLED}),
+l AS (SELECT {_sql.pct("count(*) FILTER (WHERE order_status IN ('returned', 'cancelled'))", 'count(*)')}
+             AS lost_rate_pct FROM shop_orders),
+c AS (SELECT p.category, round(sum(i.item_total), 0) AS rev
+      FROM shop_order_items i JOIN shop_products p ON p.product_id = i.product_id
+      WHERE i.order_id IN (SELECT order_id FROM shop_orders WHERE {_sql.FULFILLED})
+      GROUP BY p.category ORDER BY rev DESC NULLS LAST, p.category ASC NULLS FIRST LIMIT 1)
+SELECT total_users, buyers, {_sql.pct('total_users - buyers', 'total_users')} AS never_purchased_pct,
+       repeat_buyers, {_sql.pct('repeat_buyers', 'buyers')} AS repeat_rate_pct, fulfilled_revenue,
+       lost_rate_pct, (SELECT category FROM c) AS top_category
+FROM s, r, l
+"""

@@ -167,6 +167,7 @@ def run_daily_status_counts(
                 return
             (
                 batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                .repartition("change_day")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("change_day", "batch_id")
@@ -177,6 +178,7 @@ def run_daily_status_counts(
             (
                 daily_counts(touched)
                 .select("new_status", "changes", "orders", "change_day")
+                .repartition("change_day")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("change_day")
@@ -201,3 +203,18 @@ def daily_status_counts_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(DAILY_COUNTS_SCHEMA).parquet(f"{table}/counts").select(
         "change_day", "new_status", "changes", "orders"
     )
+
+
+# DuckDB reference queries for the final tables once the whole feed has arrived.
+STREAMING_ORDER_STATUS_SQL = """
+SELECT order_id, arg_max(new_status, (changed_at, change_id)) AS current_status,
+       max(changed_at) AS last_changed_at, min(changed_at) AS first_changed_at,
+       count(DISTINCT change_id) AS events
+FROM order_status_changes GROUP BY order_id
+"""
+
+STREAMING_DAILY_STATUS_COUNTS_SQL = """
+SELECT CAST(changed_at AS DATE) AS change_day, new_status, count(DISTINCT change_id) AS changes,
+       count(DISTINCT order_id) AS orders
+FROM order_status_changes GROUP BY 1, 2
+"""

@@ -136,3 +136,19 @@ def order_alerts_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{table}/alerts").select(
         "order_id", "user_id", "order_date", "total_amount", "reason"
     )
+
+
+# DuckDB reference queries for the final tables once the whole order table has arrived.
+STREAMING_MONTHLY_REVENUE_SQL = """
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+       count(order_id) AS order_count, CAST(sum(total_amount) AS DECIMAL(38,2)) AS revenue
+FROM shop_orders
+WHERE order_status IN ('completed', 'shipped') AND order_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+STREAMING_ORDER_ALERTS_SQL = """
+SELECT order_id, user_id, order_date, total_amount,
+       CASE WHEN total_amount < 0 THEN 'negative' ELSE 'above_threshold' END AS reason
+FROM shop_orders WHERE total_amount < 0 OR total_amount > 5000.00
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -10,10 +12,16 @@ from pyspark.sql.types import StructType
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files at path (a file or a folder that files arrive in)."""
+    """Stream the Parquet files at path (a folder that files arrive in, or one file).
+
+    A single local file is streamed as the only matching file of its folder.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isfile(path):
+        folder, name = os.path.split(os.path.abspath(path))
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
