@@ -66,6 +66,8 @@ def read_table(
             spark.read.schema(declared)
             .option("header", True)
             .option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
     if fmt == "catalog":
