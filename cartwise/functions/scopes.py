@@ -2,6 +2,10 @@
 
 Statuses compare exactly by default: 'Completed' or 'SHIPPED ' are not
 fulfilled. Pass normalize=True to ignore case and surrounding spaces.
+
+The predicates are plain comparisons so that filters on a stored status column
+reach the Parquet scan; a NULL status gives NULL, which a filter, a
+conditional count or a CASE treats as not matching.
 """
 
 from __future__ import annotations
@@ -22,15 +26,15 @@ def _status(col: str, normalize: bool) -> Column:
 
 def fulfilled(col: str = "order_status", normalize: bool = False) -> Column:
     """Completed or shipped; NULL is not fulfilled."""
-    return F.coalesce(_status(col, normalize).isin(*FULFILLED_STATUSES), F.lit(False))
+    return _status(col, normalize).isin(*FULFILLED_STATUSES)
 
 
 def active(col: str = "order_status", normalize: bool = False) -> Column:
     """Neither cancelled nor returned, and not NULL."""
     s = _status(col, normalize)
-    return F.coalesce(s.isNotNull() & ~s.isin(*ACTIVE_EXCLUDED), F.lit(False))
+    return s.isNotNull() & ~s.isin(*ACTIVE_EXCLUDED)
 
 
 def status_is(value: str, col: str = "order_status", normalize: bool = False) -> Column:
     """Exactly the given status; NULL never matches."""
-    return F.coalesce(_status(col, normalize) == F.lit(value), F.lit(False))
+    return _status(col, normalize) == F.lit(value)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwise.plans import (
     approx,
     customers,
+    fulfilment,
     integrity,
     maintenance,
     models,
@@ -421,6 +422,22 @@ def feed_lateness_report(spark: SparkSession, path: str) -> DataFrame:
     return integrity.feed_lateness_report(_tables(spark, path).changes)
 
 
+def status_transition_counts(spark: SparkSession, path: str) -> DataFrame:
+    """fulfilment.status_transition_counts over the status change feed below path."""
+    return fulfilment.status_transition_counts(_tables(spark, path).changes)
+
+
+def order_fulfillment_times(spark: SparkSession, path: str) -> DataFrame:
+    """fulfilment.order_fulfillment_times over the status change feed below path."""
+    return fulfilment.order_fulfillment_times(_tables(spark, path).changes)
+
+
+def basket_size_monthly(spark: SparkSession, path: str) -> DataFrame:
+    """fulfilment.basket_size_monthly over the order lines and orders below path."""
+    t = _tables(spark, path)
+    return fulfilment.basket_size_monthly(t.items, t.orders)
+
+
 def data_quality_report(spark: SparkSession, path: str) -> DataFrame:
     """Profile every column of the five shop tables and write it as a table."""
     report = integrity.data_quality_report(_named(_tables(spark, path)))

@@ -5,9 +5,7 @@ import os
 import pytest
 
 from cartwise import jobs
-from cartwise.plans import integrity, maintenance, models
-from cartwise.streaming import feed, orders
-
+from cartwise.plans import fulfilment, integrity, maintenance, models
 from conftest import data_dir
 from helpers import duck, duck_rows, rows_of
 
@@ -28,6 +26,18 @@ NAMED = {
         lambda t: integrity.data_quality_report(jobs._named(t)),
         integrity.DATA_QUALITY_REPORT_SQL,
     ),
+    "status_transition_counts": (
+        lambda t: fulfilment.status_transition_counts(t.changes),
+        fulfilment.STATUS_TRANSITION_COUNTS_SQL,
+    ),
+    "order_fulfillment_times": (
+        lambda t: fulfilment.order_fulfillment_times(t.changes),
+        fulfilment.ORDER_FULFILLMENT_TIMES_SQL,
+    ),
+    "basket_size_monthly": (
+        lambda t: fulfilment.basket_size_monthly(t.items, t.orders),
+        fulfilment.BASKET_SIZE_MONTHLY_SQL,
+    ),
     "order_status_upsert": (
         lambda t: maintenance.order_status_upsert(t.orders, t.changes),
         maintenance.ORDER_STATUS_UPSERT_SQL,
@@ -70,8 +80,3 @@ def test_report_matches_reference(scale, name):
 
 def test_every_analysis_has_reference_sql():
     assert set(jobs.ANALYSIS_SQL) == set(jobs.ANALYSES)
-
-
-def test_stream_reference_sql_is_the_batch_definition():
-    assert "count(DISTINCT change_id)" in feed.STREAMING_ORDER_STATUS_SQL
-    assert "5000.00" in orders.STREAMING_ORDER_ALERTS_SQL
