@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,19 +21,41 @@ def top_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
-def value_rank_counts(df: DataFrame, col: str) -> DataFrame:
+def value_rank_counts(df: DataFrame, col: str, buckets: int = 256) -> DataFrame:
     """For each distinct value of col: rows with a strictly smaller and greater value.
 
-    Rows are first counted per distinct value (partial aggregation collapses
-    ties before the shuffle); the running sums then run over the distinct
-    values only, whose number is bounded by the value domain (days, order
-    counts, amounts in cents) rather than by the number of rows.
+    Rows are first counted per distinct value, so ties collapse map-side. The
+    distinct values are then cut into at most `buckets` ranges at approximate
+    quantiles, as QuantileDiscretizer does (one sketch pass when the function
+    is called; the cut list is bounded by `buckets`). Running sums run inside
+    each range in parallel, and a running sum over the per-range totals (one
+    row per range) gives each range its offset. Equal values always share a
+    range, so the counts are exact, and no task holds more than one range.
     """
-    per_value = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    up = Window.orderBy(F.col(col).asc()).rowsBetween(Window.unboundedPreceding, -1)
-    down = Window.orderBy(F.col(col).asc()).rowsBetween(1, Window.unboundedFollowing)
-    return per_value.select(
+    per_value = (
+        df.where(F.col(col).isNotNull())
+        .groupBy(col)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_x", F.col(col).cast("double"))
+    )
+    cuts = per_value.approxQuantile("_x", [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    ranged = Bucketizer(splits=splits, inputCol="_x", outputCol="_b").transform(per_value)
+    totals = ranged.groupBy("_b").agg(F.sum("_n").alias("_bn"))
+    offsets = totals.select(
+        "_b",
+        F.coalesce(
+            F.sum("_bn").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_before"),
+        F.sum("_bn").over(Window.partitionBy()).alias("_all"),
+    )
+    inside = Window.partitionBy("_b").orderBy(F.col(col).asc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    within = ranged.withColumn("_prior", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+    return within.join(F.broadcast(offsets), "_b").select(
         col,
-        F.coalesce(F.sum("_n").over(up), F.lit(0)).alias("n_smaller"),
-        F.coalesce(F.sum("_n").over(down), F.lit(0)).alias("n_greater"),
+        (F.col("_before") + F.col("_prior")).alias("n_smaller"),
+        (F.col("_all") - F.col("_before") - F.col("_prior") - F.col("_n")).alias("n_greater"),
     )

@@ -36,6 +36,17 @@ def check_schema(found: StructType, declared: StructType, table: str) -> None:
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
 
 
+# Stored tables whose schema this Spark application has already checked.
+_CHECKED: set[tuple[str, str, str]] = set()
+
+
+def _check_once(spark: SparkSession, path: str, table: str, read_schema) -> None:
+    key = (spark.sparkContext.applicationId, table, path)
+    if key not in _CHECKED:
+        check_schema(read_schema(), SHOP_SCHEMAS[table], table)
+        _CHECKED.add(key)
+
+
 def table_path(base: str, table: str, fmt: str = "parquet") -> str:
     """Location of one extract below a base folder."""
     return os.path.join(base, f"{table}.{fmt}") if fmt != "catalog" else table
@@ -52,13 +63,14 @@ def read_table(
 
     fmt is "parquet" (one file or folder per table below base), "csv" (with a
     header row) or "catalog" (a table registered in the session catalog, with base
-    as an optional database name).
+    as an optional database name). A stored schema is checked the first time the
+    application reads that table.
     """
     declared = SHOP_SCHEMAS[table]
     if fmt == "parquet":
         path = table_path(base, table)
         if check:
-            check_schema(spark.read.parquet(path).schema, declared, table)
+            _check_once(spark, path, table, lambda: spark.read.parquet(path).schema)
         return spark.read.schema(declared).parquet(path)
     if fmt == "csv":
         path = os.path.join(base, f"{table}.csv")
