@@ -97,6 +97,20 @@ def test_value_rank_counts_match_brute_force(spark):
     present = [v for v in vals if v is not None]
     for v in set(present):
         assert got[v] == (sum(x < v for x in present), sum(x > v for x in present))
+    ranged = {r["v"]: (r["n_smaller"], r["n_greater"]) for r in value_rank_counts(df, "v", buckets=3).collect()}
+    assert ranged == got
+
+
+def test_value_rank_counts_on_many_distinct_values(spark):
+    rnd = random.Random(9)
+    vals = [Decimal(rnd.randrange(-500, 100000)) / 100 for _ in range(3000)]
+    df = spark.createDataFrame([(v,) for v in vals], "v decimal(18,2)")
+    got = {r["v"]: (r["n_smaller"], r["n_greater"]) for r in value_rank_counts(df, "v", buckets=16).collect()}
+    ordered = sorted(vals)
+    import bisect
+
+    for v in set(vals):
+        assert got[v] == (bisect.bisect_left(ordered, v), len(ordered) - bisect.bisect_right(ordered, v))
 
 
 def test_latest_per_key_ignores_redelivery_and_arrival_order(spark):
