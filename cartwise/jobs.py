@@ -255,6 +255,11 @@ def gender_revenue(spark: SparkSession, path: str) -> DataFrame:
     t = _tables(spark, path)
     return customers.gender_revenue(t.users, t.orders)
 
+def city_conversion(spark: SparkSession, path: str) -> DataFrame:
+    """customers.city_conversion over the shop tables below path."""
+    t = _tables(spark, path)
+    return customers.city_conversion(t.users, t.orders)
+
 def sales_kpis(spark: SparkSession, path: str) -> DataFrame:
     """sales.sales_kpis over the shop tables below path."""
     t = _tables(spark, path)
@@ -385,6 +390,11 @@ def cohort_retention_matrix(spark: SparkSession, path: str) -> DataFrame:
     t = _tables(spark, path)
     return retention.cohort_retention_matrix(t.users, t.orders)
 
+def cohort_revenue_matrix(spark: SparkSession, path: str) -> DataFrame:
+    """retention.cohort_revenue_matrix over the shop tables below path."""
+    t = _tables(spark, path)
+    return retention.cohort_revenue_matrix(t.users, t.orders)
+
 def new_vs_returning_monthly(spark: SparkSession, path: str) -> DataFrame:
     """retention.new_vs_returning_monthly over the shop tables below path."""
     t = _tables(spark, path)

@@ -213,6 +213,39 @@ def gender_revenue(users: DataFrame, orders: DataFrame) -> DataFrame:
     ).orderBy(F.desc_nulls_last("revenue"), F.col("gender").asc_nulls_first())
 
 
+def city_conversion(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """Signups, fulfilled buyers, conversion and fulfilled revenue per city.
+
+    Every city is reported (no top-ten cut), users without a city form their
+    own row. Orders are reduced to one row per user before the join, so a
+    very active account adds one row, and the grouping by city combines
+    map-side, so a city holding a large share of users stays cheap.
+    """
+    per_user = entity_rollup(
+        users.select("user_id", "city"),
+        orders.where(fulfilled()).select("user_id", "total_amount"),
+        "user_id",
+        {"_k": F.count(F.lit(1)), "_spend": F.sum("total_amount")},
+        counts=["_k"],
+    )
+    g = per_user.groupBy("city").agg(
+        F.count(F.lit(1)).alias("signups"),
+        F.count_if(F.col("_k") > 0).alias("buyers"),
+        F.sum("_k").alias("_orders"),
+        F.sum("_spend").alias("_revenue"),
+    )
+    return g.select(
+        "city",
+        "signups",
+        "buyers",
+        pct_r("buyers", "signups").alias("conversion_pct"),
+        F.col("_orders").cast("bigint").alias("fulfilled_orders"),
+        round_r("_revenue", 2).alias("revenue"),
+        ratio_r(F.col("_revenue"), F.col("signups")).alias("revenue_per_signup"),
+        ratio_r(F.col("_revenue"), F.col("buyers")).alias("revenue_per_buyer"),
+    ).orderBy(F.desc("signups"), *key_order("city"))
+
+
 GENDER_DISTRIBUTION_SQL = f"""
 WITH g AS (SELECT gender, count(*) AS customer_count FROM shop_users
            WHERE gender IS NOT NULL GROUP BY gender),
@@ -322,3 +355,17 @@ SELECT gender, buyers, orders, {_sql.r('revenue', 2)} AS revenue,
        {_sql.pct('revenue', 'total', True, True)} AS revenue_share
 FROM g, t
 """
+
+CITY_CONVERSION_SQL = f"""
+WITH k AS (
+  SELECT u.user_id, u.city, count(o.order_id) AS k, sum(o.total_amount) AS spend
+  FROM shop_users u LEFT JOIN shop_orders o ON o.user_id = u.user_id AND o.{_sql.FULFILLED}
+  GROUP BY u.user_id, u.city),
+g AS (SELECT city, count(*) AS signups, count(*) FILTER (WHERE k > 0) AS buyers,
+             sum(k) AS fulfilled_orders, sum(spend) AS revenue FROM k GROUP BY city)
+SELECT city, signups, buyers, {_sql.pct('buyers', 'signups')} AS conversion_pct,
+       CAST(fulfilled_orders AS BIGINT) AS fulfilled_orders, {_sql.r('revenue', 2)} AS revenue,
+       {_sql.rdiv('revenue', 'signups', 2, 1, n_money=True)} AS revenue_per_signup,
+       {_sql.rdiv('revenue', 'buyers', 2, 1, n_money=True)} AS revenue_per_buyer
+FROM g
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.bands import GAP_BANDS, SEGMENT_BANDS, band
-from cartwise.functions.numeric import exact_sum, int_div, mean_r, pct_r, round_r
+from cartwise.functions.numeric import exact_sum, int_div, mean_r, pct_r, ratio_r, round_r
 from cartwise.functions.scopes import fulfilled
 from cartwise.operators.ranking import value_rank_counts
 from cartwise.operators.rollup import day_gaps, entity_rollup
@@ -187,6 +187,57 @@ def cohort_retention_matrix(users: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def cohort_revenue_matrix(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """Fulfilled revenue per signup cohort and month since signup.
+
+    The money counterpart of the retention matrix: buyers, orders and revenue
+    of each cohort in each month after signup, with the running revenue and
+    the running revenue per cohort user. Orders are combined to one row per
+    user and month before the join; the running sum is a window per cohort,
+    which holds one row per month of history, never a user's orders.
+    """
+    cohorts = users.where(F.col("signup_date").isNotNull()).select(
+        "user_id",
+        F.trunc("signup_date", "month").alias("cohort_month"),
+        _month_index("signup_date").alias("_signup_idx"),
+    )
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    per_user_month = (
+        orders.where(fulfilled() & F.col("order_date").isNotNull())
+        .groupBy("user_id", _month_index("order_date").alias("_order_idx"))
+        .agg(F.count(F.lit(1)).alias("_orders"), F.sum("total_amount").alias("_spend"))
+    )
+    m = (
+        per_user_month.join(cohorts, "user_id", "inner")
+        .withColumn("months_since_signup", (F.col("_order_idx") - F.col("_signup_idx")).cast("int"))
+        .where(F.col("months_since_signup") >= 0)
+        .groupBy("cohort_month", "months_since_signup")
+        .agg(
+            F.count(F.lit(1)).alias("active_buyers"),
+            F.sum("_orders").alias("_orders"),
+            F.sum("_spend").alias("_revenue"),
+        )
+    )
+    running = Window.partitionBy("cohort_month").orderBy("months_since_signup").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return (
+        m.join(sizes, "cohort_month", "inner")
+        .withColumn("_cum", F.sum("_revenue").over(running))
+        .select(
+            "cohort_month",
+            "months_since_signup",
+            "cohort_size",
+            "active_buyers",
+            F.col("_orders").cast("bigint").alias("orders"),
+            round_r("_revenue", 2).alias("revenue"),
+            round_r("_cum", 2).alias("cumulative_revenue"),
+            ratio_r(F.col("_cum"), F.col("cohort_size")).alias("cumulative_revenue_per_user"),
+        )
+        .orderBy("cohort_month", "months_since_signup")
+    )
+
+
 def new_vs_returning_monthly(orders: DataFrame) -> DataFrame:
     """Monthly fulfilled buyers split into first-time and returning buyers."""
     per_user_month = (
@@ -417,6 +468,26 @@ SELECT m.cohort_month, months_since_signup, cohort_size, active_buyers,
 FROM m JOIN s ON s.cohort_month = m.cohort_month
 """
 
+COHORT_REVENUE_MATRIX_SQL = f"""
+WITH c AS (SELECT user_id, CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month,
+                  year(signup_date) * 12 + month(signup_date) AS si
+           FROM shop_users WHERE signup_date IS NOT NULL),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1),
+a AS (SELECT o.user_id, o.total_amount, c.cohort_month,
+             CAST(year(o.order_date) * 12 + month(o.order_date) - c.si AS INTEGER) AS months_since_signup
+      FROM shop_orders o JOIN c ON c.user_id = o.user_id
+      WHERE o.{_sql.FULFILLED} AND o.order_date IS NOT NULL),
+m AS (SELECT cohort_month, months_since_signup, count(DISTINCT user_id) AS active_buyers,
+             count(*) AS orders, sum(total_amount) AS revenue
+      FROM a WHERE months_since_signup >= 0 GROUP BY 1, 2),
+w AS (SELECT *, sum(revenue) OVER (PARTITION BY cohort_month ORDER BY months_since_signup
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum FROM m)
+SELECT w.cohort_month, months_since_signup, cohort_size, active_buyers, orders,
+       {_sql.r('revenue', 2)} AS revenue, {_sql.r('cum', 2)} AS cumulative_revenue,
+       {_sql.rdiv('cum', 'cohort_size', 2, 1, n_money=True)} AS cumulative_revenue_per_user
+FROM w JOIN s ON s.cohort_month = w.cohort_month
+"""
+
 NEW_VS_RETURNING_MONTHLY_SQL = f"""
 WITH f AS (SELECT user_id, year(order_date) * 12 + month(order_date) AS idx,
                   CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,

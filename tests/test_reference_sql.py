@@ -5,7 +5,7 @@ import os
 import pytest
 
 from cartwise import jobs
-from cartwise.plans import fulfilment, integrity, maintenance, models
+from cartwise.plans import customers, fulfilment, integrity, maintenance, models, retention
 from conftest import data_dir
 from helpers import duck, duck_rows, rows_of
 
@@ -34,6 +34,14 @@ NAMED = {
         lambda t: fulfilment.order_fulfillment_times(t.changes),
         fulfilment.ORDER_FULFILLMENT_TIMES_SQL,
     ),
+    "city_conversion": (
+        lambda t: customers.city_conversion(t.users, t.orders),
+        customers.CITY_CONVERSION_SQL,
+    ),
+    "cohort_revenue_matrix": (
+        lambda t: retention.cohort_revenue_matrix(t.users, t.orders),
+        retention.COHORT_REVENUE_MATRIX_SQL,
+    ),
     "basket_size_monthly": (
         lambda t: fulfilment.basket_size_monthly(t.items, t.orders),
         fulfilment.BASKET_SIZE_MONTHLY_SQL,
