@@ -6,7 +6,7 @@ from cartwise.operators.profile import (
     null_profile,
     table_overview,
 )
-from cartwise.operators.ranking import top_per_group, value_rank_counts
+from cartwise.operators.ranking import range_splits, top_per_group, value_rank_counts
 from cartwise.operators.rollup import day_gaps, entity_rollup, month_parts, period_growth
 from cartwise.operators.shares import key_order, top_n, with_share
 from cartwise.operators.stats import distribution, moments, with_moments, zscore
@@ -18,6 +18,7 @@ __all__ = [
     "null_profile",
     "table_overview",
     "top_per_group",
+    "range_splits",
     "value_rank_counts",
     "day_gaps",
     "entity_rollup",

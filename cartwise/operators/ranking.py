@@ -21,7 +21,22 @@ def top_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
-def value_rank_counts(df: DataFrame, col: str, buckets: int = 256) -> DataFrame:
+def range_splits(df: DataFrame, cols: Sequence[str], buckets: int = 256) -> dict[str, list[float]]:
+    """Bucketizer splits for several columns at approximate row quantiles, in one pass.
+
+    Each range between two cuts holds at most about 1/buckets of the rows, so
+    it also holds at most that many distinct values; a value holding more rows
+    becomes a range of its own. One sketch pass serves all columns.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    doubles = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    cuts = doubles.approxQuantile(list(cols), probs, 1.0 / (4 * buckets))
+    return {c: [float("-inf"), *sorted(set(q)), float("inf")] for c, q in zip(cols, cuts)}
+
+
+def value_rank_counts(
+    df: DataFrame, col: str, buckets: int = 256, splits: Sequence[float] | None = None
+) -> DataFrame:
     """For each distinct value of col: rows with a strictly smaller and greater value.
 
     Rows are first counted per distinct value, so ties collapse map-side. The
@@ -31,6 +46,7 @@ def value_rank_counts(df: DataFrame, col: str, buckets: int = 256) -> DataFrame:
     each range in parallel, and a running sum over the per-range totals (one
     row per range) gives each range its offset. Equal values always share a
     range, so the counts are exact, and no task holds more than one range.
+    Pass splits from range_splits to share one sketch pass between columns.
     """
     per_value = (
         df.where(F.col(col).isNotNull())
@@ -38,9 +54,11 @@ def value_rank_counts(df: DataFrame, col: str, buckets: int = 256) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("_x", F.col(col).cast("double"))
     )
-    cuts = per_value.approxQuantile("_x", [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
-    ranged = Bucketizer(splits=splits, inputCol="_x", outputCol="_b").transform(per_value)
+    if splits is None:
+        probs = [i / buckets for i in range(1, buckets)]
+        cuts = per_value.approxQuantile("_x", probs, 1.0 / (4 * buckets))
+        splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    ranged = Bucketizer(splits=list(splits), inputCol="_x", outputCol="_b").transform(per_value)
     totals = ranged.groupBy("_b").agg(F.sum("_n").alias("_bn"))
     offsets = totals.select(
         "_b",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions.bands import RATING_BANDS, RATING_BANDS_CONTIGUOUS, band
-from cartwise.functions.numeric import exact_sum, int_div, mean_r, pct_r, ratio_r, round_r
+from cartwise.functions.numeric import exact_sum, int_div, pct_r, ratio_r, round_r
 from cartwise.functions.scopes import fulfilled, status_is
 from cartwise.operators.ranking import top_per_group
 from cartwise.operators.shares import key_order, top_n, with_share
@@ -62,18 +62,27 @@ def _line_measures(grouped) -> DataFrame:
 def category_performance(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Fulfilled orders, units, revenue, line value, rating and order value per category.
 
-    An order counts once in every category it touches, so the order counts
-    need the lines with their category; the other measures are sums.
+    An order counts once in every category it touches. Lines are first summed
+    per (category, order), which spreads a large category over many tasks and
+    combines map-side; counting those groups per category then gives the
+    distinct orders without a second, expanded pass over the lines.
     """
     lines = fulfilled_lines(items, orders).join(
         products.select("product_id", "category", "rating"), "product_id", "inner"
     )
-    g = lines.groupBy("category").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.sum("quantity").alias("units_sold"),
+    per_order = lines.groupBy("category", "order_id").agg(
+        F.sum("quantity").alias("_units"),
         F.sum("item_total").alias("_rev"),
-        mean_r("item_total").alias("avg_item_value"),
-        mean_r("rating").alias("avg_rating"),
+        F.count("item_total").alias("_priced"),
+        F.sum("rating").alias("_rs"),
+        F.count("rating").alias("_rc"),
+    )
+    g = per_order.groupBy("category").agg(
+        F.count("order_id").alias("total_orders"),
+        F.sum("_units").alias("units_sold"),
+        F.sum("_rev").alias("_rev"),
+        ratio_r(F.sum("_rev"), F.sum("_priced")).alias("avg_item_value"),
+        ratio_r(F.sum("_rs"), F.sum("_rc")).alias("avg_rating"),
     )
     return g.select(
         "category",
@@ -252,7 +261,11 @@ def return_rate_by_category(
 def category_monthly_revenue(
     items: DataFrame, products: DataFrame, orders: DataFrame
 ) -> DataFrame:
-    """Fulfilled line revenue, units and orders per category and calendar month."""
+    """Fulfilled line revenue, units and orders per category and calendar month.
+
+    Lines are summed per order within each category and month first, so the
+    distinct orders are a count of those groups.
+    """
     dated = orders.where(fulfilled() & F.col("order_date").isNotNull()).select(
         "order_id", F.year("order_date").alias("year"), F.month("order_date").alias("month")
     )
@@ -260,12 +273,15 @@ def category_monthly_revenue(
         items.join(dated, "order_id", "inner")
         .join(products.select("product_id", "category"), "product_id", "inner")
     )
+    per_order = lines.groupBy("category", "year", "month", "order_id").agg(
+        F.sum("item_total").alias("_rev"), F.sum("quantity").alias("_units")
+    )
     return (
-        lines.groupBy("category", "year", "month")
+        per_order.groupBy("category", "year", "month")
         .agg(
-            exact_sum("item_total").alias("revenue"),
-            F.sum("quantity").alias("units"),
-            F.count_distinct("order_id").alias("orders"),
+            exact_sum("_rev").alias("revenue"),
+            F.sum("_units").alias("units"),
+            F.count("order_id").alias("orders"),
         )
         .orderBy(F.col("category").asc_nulls_first(), "year", "month")
     )

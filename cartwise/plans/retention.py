@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cartwise.functions.bands import GAP_BANDS, SEGMENT_BANDS, band
 from cartwise.functions.numeric import exact_sum, int_div, mean_r, pct_r, ratio_r, round_r
 from cartwise.functions.scopes import fulfilled
-from cartwise.operators.ranking import value_rank_counts
+from cartwise.operators.ranking import range_splits, value_rank_counts
 from cartwise.operators.rollup import day_gaps, entity_rollup
 from cartwise.operators.shares import key_order, top_n
 from cartwise.plans import _sql
@@ -321,15 +321,21 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
 
     A score is 1 + floor(5 * share of buyers strictly worse on that measure),
     so equal values get equal scores. The strictly-worse counts come from
-    running sums over the distinct values of each measure.
+    running sums over the distinct values of each measure, cut into ranges
+    by one shared quantile pass over the buyers.
     """
     base = rfm_base(orders)
     n = base.agg(F.count(F.lit(1)).alias("_n"))
-    rec = value_rank_counts(base, "recency_days").select(
+    splits = range_splits(base, ["recency_days", "frequency", "monetary"])
+    rec = value_rank_counts(base, "recency_days", splits=splits["recency_days"]).select(
         "recency_days", F.col("n_greater").alias("_r")
     )
-    freq = value_rank_counts(base, "frequency").select("frequency", F.col("n_smaller").alias("_f"))
-    mon = value_rank_counts(base, "monetary").select("monetary", F.col("n_smaller").alias("_m"))
+    freq = value_rank_counts(base, "frequency", splits=splits["frequency"]).select(
+        "frequency", F.col("n_smaller").alias("_f")
+    )
+    mon = value_rank_counts(base, "monetary", splits=splits["monetary"]).select(
+        "monetary", F.col("n_smaller").alias("_m")
+    )
 
     def score(c: str):
         return (F.lit(1) + int_div(F.col(c) * 5, F.col("_n"))).cast("int")

@@ -15,6 +15,7 @@ from cartwise.operators import (
     latest_per_key,
     null_profile,
     period_growth,
+    range_splits,
     top_per_group,
     value_rank_counts,
     with_share,
@@ -152,3 +153,19 @@ def test_period_growth_skips_missing_years(spark):
     df = spark.createDataFrame([(2022, 1, 10), (2024, 1, 30), (2024, 2, 5)], "year int, month int, v int")
     got = {(r.year, r.month): r.p for r in period_growth(df, "v", "p").collect()}
     assert got == {(2022, 1): None, (2024, 1): 10, (2024, 2): None}
+
+
+def test_value_rank_counts_with_shared_splits(spark):
+    rnd = random.Random(13)
+    # One value holds most rows, as a one-order buyer majority would.
+    rows = [(rnd.choice([1] * 8 + [2, 3, 7]), Decimal(rnd.randrange(0, 5000)) / 100) for _ in range(1500)]
+    rows.append((None, None))
+    df = spark.createDataFrame(rows, "k int, amount decimal(18,2)")
+    splits = range_splits(df, ["k", "amount"], buckets=8)
+    for col, pos in (("k", 0), ("amount", 1)):
+        present = sorted(r[pos] for r in rows if r[pos] is not None)
+        shared = value_rank_counts(df, col, splits=splits[col]).collect()
+        got = {r[col]: (r["n_smaller"], r["n_greater"]) for r in shared}
+        assert set(got) == set(present)
+        for v in set(present):
+            assert got[v] == (sum(x < v for x in present), sum(x > v for x in present))
