@@ -64,8 +64,8 @@ def category_performance(items: DataFrame, products: DataFrame, orders: DataFram
 
     An order counts once in every category it touches. Lines are first summed
     per (category, order), which spreads a large category over many tasks and
-    combines map-side; counting those groups per category then gives the
-    distinct orders without a second, expanded pass over the lines.
+    combines map-side; counting those groups per category gives the distinct
+    orders, and the sums carry through both levels.
     """
     lines = fulfilled_lines(items, orders).join(
         products.select("product_id", "category", "rating"), "product_id", "inner"
