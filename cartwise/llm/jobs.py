@@ -5,8 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm import decontamination, language_id, language_model, simhash
-from cartwise.llm.batches import read_table
+from cartwise.llm import (
+    decontamination,
+    language_id,
+    language_model,
+    licences,
+    personal_data,
+    quality_rules,
+    sentence_pieces,
+    shards,
+    simhash,
+    warc,
+)
+from cartwise.llm.batches import checkpoint, read_table
 
 
 def _fold(folds: int) -> Column:
@@ -48,3 +59,72 @@ def near_duplicate_groups(spark: SparkSession, path: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest id among its near-duplicates."""
     out = simhash.near_duplicates(read_table(spark, path, "documents"))
     return out.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_licences(spark: SparkSession, path: str) -> DataFrame:
+    """Licences that every document cites or quotes, with their likeness to the known wording."""
+    found = licences.scan(read_table(spark, path, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.size("licences").cast("long").alias("n_licences"), "licences")
+
+
+def document_shards(spark: SparkSession, path: str, shards_wanted: int = 24) -> DataFrame:
+    """A shard and a place in it for every document; shards are narrow in language, source and size."""
+    docs = read_table(spark, path, "documents")
+    text = F.coalesce("text", F.lit(""))
+    slim = docs.select("doc_id", "lang", "source", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    placed = shards.cut(shards.curve_places(slim, ["lang", "source", "size"]), shards_wanted, ["curve_place", "size", "text_crc32", "doc_id"])
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve_place"
+    )
+
+
+def document_quality(spark: SparkSession, path: str) -> DataFrame:
+    """Counts of every document, whether it passes fixed limits, and whether learnt rules then keep it.
+
+    Rules are learnt from labelled documents that pass the limits.
+    """
+    counted = checkpoint(quality_rules.statistics(read_table(spark, path, "documents").select("doc_id", "text")).drop("text"))
+    failed = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
+    rules = quality_rules.learn(counted.where(~failed), read_table(spark, path, "labels"))
+    rule = quality_rules.first_rule(rules)
+    return counted.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        (~failed & rule.isNull()).alias("kept"), F.when(~failed, rule).alias("rule"),
+    )
+
+
+def document_pieces(spark: SparkSession, path: str, model: str | None = None) -> DataFrame:
+    """Every document as SentencePiece ids, and as the text that these ids give back.
+
+    model names the model file; without it, the one in the folder that TOKENIZER_DIR names.
+    """
+    transducers = sentence_pieces.load(model or sentence_pieces.default_model())
+    docs = sentence_pieces.encode(read_table(spark, path, "documents").select("doc_id", "text"), transducers)
+    decoded = sentence_pieces.decode(docs.drop("text"), transducers)
+    return decoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "decoded")
+
+
+def page_captures(spark: SparkSession, path: str) -> DataFrame:
+    """The capture index of all pages, read back from the archives that they are written to."""
+    pages = read_table(spark, path, "pages")
+    folder = warc.new_folder(spark)
+    warc.write_archives(pages, folder)
+    kind = pages.schema["page_id"].dataType
+    return warc.capture_index(spark, folder).select(
+        F.col("page_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast(kind).alias("refers_to"), "url_key", "archive", "position",
+    )
+
+
+def document_personal_data(spark: SparkSession, path: str) -> DataFrame:
+    """Where every document holds personal data: numbers by format, and all places as kind:start:end."""
+    found = personal_data.find(read_table(spark, path, "documents").select("doc_id", "text"))
+    kinds = [*personal_data.FORMATS, "secret"]
+    number = lambda kind: F.size(F.filter("by_format", lambda s: s["kind"] == kind))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    ordered = F.array_sort(F.transform(F.concat("by_format", "by_context"), lambda s: F.struct(
+        F.array_position(F.array(*map(F.lit, kinds)), s["kind"]).alias("order"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    return found.select(
+        "doc_id", *(number(k).cast("long").alias(f"n_{k}") for k in personal_data.FORMATS),
+        F.sha2(written(F.col("by_format")).cast("binary"), 256).alias("base_sha256"), written(ordered).alias("spans"),
+    )

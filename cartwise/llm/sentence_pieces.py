@@ -13,6 +13,7 @@ piece, steps that break the rule weigh infinitely much, and exactly one path is
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartwise.llm.batches import add_columns
 
@@ -282,6 +284,11 @@ class Transducers:
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))]
 
 
+def default_model() -> str:
+    """The model file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def load(path: str) -> Transducers:
     """The compiled transducers of a .model file, read where the application runs."""
     return Transducers(Path(path).read_bytes())
@@ -303,8 +310,6 @@ def decode(docs: DataFrame, model: Transducers, ids: str = "piece_ids", into: st
     Gives back any text that the normaliser leaves as it is, unless it holds the character that
     marks spaces, which becomes a space.
     """
-    from pyspark.sql import functions as F
-
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("string")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm import decontamination, language_id, simhash
+from cartwise.llm import decontamination, language_id, personal_data, sentence_pieces, simhash
 from cartwise.llm.batches import read_table
 
 
@@ -39,3 +39,13 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, path: str) -> DataFr
     """Documents that hold no passage of a benchmark item."""
     found = decontamination.find_items(_marked(docs), read_table(spark, path, "benchmark"), "text of the stage")
     return found.where(F.size("items") == 0).select("row of the stage.*")
+
+
+def without_personal_data(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
+    """All documents, with personal data and secrets replaced by their kind."""
+    return personal_data.mask(docs)
+
+
+def as_pieces(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
+    """All documents with their SentencePiece ids, by the model in the folder that TOKENIZER_DIR names."""
+    return sentence_pieces.encode(docs, sentence_pieces.load(sentence_pieces.default_model()))

@@ -17,6 +17,8 @@ STAGES = [
     ("language identification", stages.known_languages),
     ("near-duplicate removal", stages.one_of_each_group),
     ("benchmark decontamination", stages.without_benchmark),
+    ("personal data", stages.without_personal_data),
+    ("SentencePiece encoding", stages.as_pieces),
 ]
 
 
