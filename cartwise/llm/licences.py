@@ -10,6 +10,7 @@ Everything happens within a row, in Spark's own expressions.
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
 from collections.abc import Callable
@@ -110,14 +111,11 @@ def _templates(templates: list[tuple[str, str]], least: float) -> Column:
     rows = []
     for name, text in templates:
         counts = Counter(_pairs(text))
-        n = counts.total()
-        if n:
-            each = F.array(*(F.struct(F.lit(p).alias("pair"), F.lit(c).alias("n")) for p, c in counts.items()))
-            rows.append(F.struct(
-                F.lit(name).alias("name"), F.lit(n).alias("n"), F.lit(n - len(counts)).alias("repeated"), each.alias("counts"),
-                F.array(*map(F.lit, counts)).alias("pairs"), F.lit(n * least / (2 - least)).alias("low"), F.lit(n * (2 - least) / least).alias("high"),
-            ))
-    return F.array(*rows)
+        if n := counts.total():
+            each = [{"pair": p, "n": c} for p, c in counts.items()]
+            rows.append({"name": name, "n": n, "repeated": n - len(counts), "counts": each, "pairs": [*counts], "low": n * least / (2 - least), "high": n * (2 - least) / least})
+    kind = "array<struct<name:string,n:int,repeated:int,counts:array<struct<pair:string,n:int>>,pairs:array<string>,low:double,high:double>>"
+    return F.from_json(F.lit(json.dumps(rows)), kind)
 
 
 def scan(docs: DataFrame, text: str = "text", templates: list[tuple[str, str]] | None = None, least: float = 0.8) -> DataFrame:
@@ -135,9 +133,9 @@ def scan(docs: DataFrame, text: str = "text", templates: list[tuple[str, str]] |
     smallest, largest = min(sizes) * least / (2 - least), max(sizes) * (2 - least) / least
     known = _templates(templates, least)
     plain = F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}\n]+", " ")
-    parts = lambda t: F.array_distinct(F.transform(F.concat(F.split(t, "\n"), F.split(t, r"\n ?\n"), F.array(t)), lambda p: F.trim(F.translate(p, "\n", " "))))
-    spaces = lambda p: F.length(p) - F.length(F.translate(p, " ", ""))
-    signals = F.array(*map(F.lit, _signal_words(templates, least)))
+    parts = lambda t: F.array_distinct(F.transform(F.concat(F.split(t, "\n"), F.split(t, r"\n ?\n"), F.array(t)), lambda p: F.trim(F.replace(p, F.lit("\n"), F.lit(" ")))))
+    spaces = lambda p: F.length(p) - F.length(F.replace(p, F.lit(" ")))
+    signals = F.lit(_signal_words(templates, least))
 
     def pairs(words: Column) -> Column:
         n = F.size(words) - 1
