@@ -36,7 +36,6 @@ SEGMENT_BANDS: list[Band] = [
     ("6-10 orders", lambda c: c.between(6, 10)),
     ("11+ orders (VIP)", lambda c: c.isNotNull()),
 ]
-SEGMENT_DEFAULT = "11+ orders (VIP)"
 
 # Days from signup to the first order; NULL or negative falls to the default.
 DAYS_TO_FIRST_ORDER_BANDS: list[Band] = [

@@ -4,7 +4,7 @@
 Analyses return a lazy DataFrame. Jobs that write tables or run streams put
 their output below the session's output root (``spark.cartwise.output.dir``,
 else ``spark.sql.warehouse.dir``) and their checkpoints below
-``spark.checkpoint.dir``, in folders keyed by the source path; they return the
+``spark.sql.streaming.checkpointLocation``, or beside it, in folders keyed by the source path; they return the
 written result read back as a DataFrame.
 """
 
@@ -145,276 +145,80 @@ def _named(t: ShopTables) -> dict[str, DataFrame]:
     }
 
 
-def user_count(spark: SparkSession, path: str) -> DataFrame:
-    """quality.user_count over the shop tables below path."""
-    t = _tables(spark, path)
-    return quality.user_count(t.users)
-
-def order_date_range(spark: SparkSession, path: str) -> DataFrame:
-    """quality.order_date_range over the shop tables below path."""
-    t = _tables(spark, path)
-    return quality.order_date_range(t.orders)
-
-def order_span_days(spark: SparkSession, path: str) -> DataFrame:
-    """quality.order_span_days over the shop tables below path."""
-    t = _tables(spark, path)
-    return quality.order_span_days(t.orders)
-
-def catalog_overview(spark: SparkSession, path: str) -> DataFrame:
-    """quality.catalog_overview over the shop tables below path."""
-    t = _tables(spark, path)
-    return quality.catalog_overview(t.products)
-
-def user_missing_values(spark: SparkSession, path: str) -> DataFrame:
-    """quality.user_missing_values over the shop tables below path."""
-    t = _tables(spark, path)
-    return quality.user_missing_values(t.users)
-
-def duplicate_emails(spark: SparkSession, path: str) -> DataFrame:
-    """quality.duplicate_emails over the shop tables below path."""
-    t = _tables(spark, path)
-    return quality.duplicate_emails(t.users)
-
-def duplicate_emails_normalized(spark: SparkSession, path: str) -> DataFrame:
-    """quality.duplicate_emails_normalized over the shop tables below path."""
-    t = _tables(spark, path)
-    return quality.duplicate_emails_normalized(t.users)
+def _analysis(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    def run(spark: SparkSession, path: str) -> DataFrame:
+        return ANALYSES[name](_tables(spark, path))
+
+    run.__name__ = run.__qualname__ = name
+    run.__doc__ = f"The analysis {name} over the shop tables below path."
+    return run
+
+
+user_count = _analysis("user_count")
+order_date_range = _analysis("order_date_range")
+order_span_days = _analysis("order_span_days")
+catalog_overview = _analysis("catalog_overview")
+user_missing_values = _analysis("user_missing_values")
+duplicate_emails = _analysis("duplicate_emails")
+duplicate_emails_normalized = _analysis("duplicate_emails_normalized")
+duplicate_orders = _analysis("duplicate_orders")
+order_amount_distribution = _analysis("order_amount_distribution")
+order_outliers = _analysis("order_outliers")
+outlier_summary = _analysis("outlier_summary")
+outlier_revenue_share = _analysis("outlier_revenue_share")
+gender_distribution = _analysis("gender_distribution")
+top_cities_by_customers = _analysis("top_cities_by_customers")
+top_cities_revenue_share = _analysis("top_cities_revenue_share")
+revenue_by_geography = _analysis("revenue_by_geography")
+city_revenue_concentration = _analysis("city_revenue_concentration")
+customer_segments = _analysis("customer_segments")
+time_to_first_purchase = _analysis("time_to_first_purchase")
+time_to_first_purchase_split = _analysis("time_to_first_purchase_split")
+conversion_funnel = _analysis("conversion_funnel")
+gender_revenue = _analysis("gender_revenue")
+sales_kpis = _analysis("sales_kpis")
+monthly_revenue = _analysis("monthly_revenue")
+yoy_growth = _analysis("yoy_growth")
+order_status_breakdown = _analysis("order_status_breakdown")
+returned_orders = _analysis("returned_orders")
+top_cities_by_revenue = _analysis("top_cities_by_revenue")
+bottom_cities_by_revenue = _analysis("bottom_cities_by_revenue")
+lost_order_rate = _analysis("lost_order_rate")
+lost_order_rate_monthly = _analysis("lost_order_rate_monthly")
+peak_months = _analysis("peak_months")
+category_performance = _analysis("category_performance")
+rating_band_sales = _analysis("rating_band_sales")
+rating_band_sales_contiguous = _analysis("rating_band_sales_contiguous")
+brand_revenue = _analysis("brand_revenue")
+top_products = _analysis("top_products")
+top_product_category_mix = _analysis("top_product_category_mix")
+rating_sales_correlation = _analysis("rating_sales_correlation")
+top_products_per_category = _analysis("top_products_per_category")
+return_rate_by_category = _analysis("return_rate_by_category")
+category_monthly_revenue = _analysis("category_monthly_revenue")
+repeat_purchase_rate = _analysis("repeat_purchase_rate")
+signup_cohorts = _analysis("signup_cohorts")
+purchase_gaps = _analysis("purchase_gaps")
+repeat_buyer_value = _analysis("repeat_buyer_value")
+best_cohorts = _analysis("best_cohorts")
+cohort_retention_matrix = _analysis("cohort_retention_matrix")
+new_vs_returning_monthly = _analysis("new_vs_returning_monthly")
+customer_profile = _analysis("customer_profile")
+rfm_scores = _analysis("rfm_scores")
+executive_summary = _analysis("executive_summary")
 
-def duplicate_orders(spark: SparkSession, path: str) -> DataFrame:
-    """quality.duplicate_orders over the shop tables below path."""
-    t = _tables(spark, path)
-    return quality.duplicate_orders(t.orders)
-
-def order_amount_distribution(spark: SparkSession, path: str) -> DataFrame:
-    """quality.order_amount_distribution over the shop tables below path."""
-    t = _tables(spark, path)
-    return quality.order_amount_distribution(t.orders)
-
-def order_outliers(spark: SparkSession, path: str) -> DataFrame:
-    """quality.order_outliers over the shop tables below path."""
-    t = _tables(spark, path)
-    return quality.order_outliers(t.orders)
-
-def outlier_summary(spark: SparkSession, path: str) -> DataFrame:
-    """quality.outlier_summary over the shop tables below path."""
-    t = _tables(spark, path)
-    return quality.outlier_summary(t.orders)
-
-def outlier_revenue_share(spark: SparkSession, path: str) -> DataFrame:
-    """quality.outlier_revenue_share over the shop tables below path."""
-    t = _tables(spark, path)
-    return quality.outlier_revenue_share(t.orders)
-
-def gender_distribution(spark: SparkSession, path: str) -> DataFrame:
-    """customers.gender_distribution over the shop tables below path."""
-    t = _tables(spark, path)
-    return customers.gender_distribution(t.users)
-
-def top_cities_by_customers(spark: SparkSession, path: str) -> DataFrame:
-    """customers.top_cities_by_customers over the shop tables below path."""
-    t = _tables(spark, path)
-    return customers.top_cities_by_customers(t.users)
-
-def top_cities_revenue_share(spark: SparkSession, path: str) -> DataFrame:
-    """customers.top_cities_revenue_share over the shop tables below path."""
-    t = _tables(spark, path)
-    return customers.top_cities_revenue_share(t.users, t.orders)
-
-def revenue_by_geography(spark: SparkSession, path: str) -> DataFrame:
-    """customers.revenue_by_geography over the shop tables below path."""
-    t = _tables(spark, path)
-    return customers.revenue_by_geography(t.users, t.orders)
-
-def city_revenue_concentration(spark: SparkSession, path: str) -> DataFrame:
-    """customers.city_revenue_concentration over the shop tables below path."""
-    t = _tables(spark, path)
-    return customers.city_revenue_concentration(t.users, t.orders)
-
-def customer_segments(spark: SparkSession, path: str) -> DataFrame:
-    """customers.customer_segments over the shop tables below path."""
-    t = _tables(spark, path)
-    return customers.customer_segments(t.users, t.orders)
-
-def time_to_first_purchase(spark: SparkSession, path: str) -> DataFrame:
-    """customers.time_to_first_purchase over the shop tables below path."""
-    t = _tables(spark, path)
-    return customers.time_to_first_purchase(t.users, t.orders)
-
-def time_to_first_purchase_split(spark: SparkSession, path: str) -> DataFrame:
-    """customers.time_to_first_purchase_split over the shop tables below path."""
-    t = _tables(spark, path)
-    return customers.time_to_first_purchase_split(t.users, t.orders)
-
-def conversion_funnel(spark: SparkSession, path: str) -> DataFrame:
-    """customers.conversion_funnel over the shop tables below path."""
-    t = _tables(spark, path)
-    return customers.conversion_funnel(t.users, t.orders)
-
-def gender_revenue(spark: SparkSession, path: str) -> DataFrame:
-    """customers.gender_revenue over the shop tables below path."""
-    t = _tables(spark, path)
-    return customers.gender_revenue(t.users, t.orders)
 
 def city_conversion(spark: SparkSession, path: str) -> DataFrame:
     """customers.city_conversion over the shop tables below path."""
     t = _tables(spark, path)
     return customers.city_conversion(t.users, t.orders)
 
-def sales_kpis(spark: SparkSession, path: str) -> DataFrame:
-    """sales.sales_kpis over the shop tables below path."""
-    t = _tables(spark, path)
-    return sales.sales_kpis(t.orders)
-
-def monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
-    """sales.monthly_revenue over the shop tables below path."""
-    t = _tables(spark, path)
-    return sales.monthly_revenue(t.orders)
-
-def yoy_growth(spark: SparkSession, path: str) -> DataFrame:
-    """sales.yoy_growth over the shop tables below path."""
-    t = _tables(spark, path)
-    return sales.yoy_growth(t.orders)
-
-def order_status_breakdown(spark: SparkSession, path: str) -> DataFrame:
-    """sales.order_status_breakdown over the shop tables below path."""
-    t = _tables(spark, path)
-    return sales.order_status_breakdown(t.orders)
-
-def returned_orders(spark: SparkSession, path: str) -> DataFrame:
-    """sales.returned_orders over the shop tables below path."""
-    t = _tables(spark, path)
-    return sales.returned_orders(t.orders)
-
-def top_cities_by_revenue(spark: SparkSession, path: str) -> DataFrame:
-    """sales.top_cities_by_revenue over the shop tables below path."""
-    t = _tables(spark, path)
-    return sales.top_cities_by_revenue(t.users, t.orders)
-
-def bottom_cities_by_revenue(spark: SparkSession, path: str) -> DataFrame:
-    """sales.bottom_cities_by_revenue over the shop tables below path."""
-    t = _tables(spark, path)
-    return sales.bottom_cities_by_revenue(t.users, t.orders)
-
-def lost_order_rate(spark: SparkSession, path: str) -> DataFrame:
-    """sales.lost_order_rate over the shop tables below path."""
-    t = _tables(spark, path)
-    return sales.lost_order_rate(t.orders)
-
-def lost_order_rate_monthly(spark: SparkSession, path: str) -> DataFrame:
-    """sales.lost_order_rate_monthly over the shop tables below path."""
-    t = _tables(spark, path)
-    return sales.lost_order_rate_monthly(t.orders)
-
-def peak_months(spark: SparkSession, path: str) -> DataFrame:
-    """sales.peak_months over the shop tables below path."""
-    t = _tables(spark, path)
-    return sales.peak_months(t.orders)
-
-def category_performance(spark: SparkSession, path: str) -> DataFrame:
-    """products.category_performance over the shop tables below path."""
-    t = _tables(spark, path)
-    return products.category_performance(t.items, t.products, t.orders)
-
-def rating_band_sales(spark: SparkSession, path: str) -> DataFrame:
-    """products.rating_band_sales over the shop tables below path."""
-    t = _tables(spark, path)
-    return products.rating_band_sales(t.items, t.products, t.orders)
-
-def rating_band_sales_contiguous(spark: SparkSession, path: str) -> DataFrame:
-    """products.rating_band_sales_contiguous over the shop tables below path."""
-    t = _tables(spark, path)
-    return products.rating_band_sales_contiguous(t.items, t.products, t.orders)
-
-def brand_revenue(spark: SparkSession, path: str) -> DataFrame:
-    """products.brand_revenue over the shop tables below path."""
-    t = _tables(spark, path)
-    return products.brand_revenue(t.items, t.products)
-
-def top_products(spark: SparkSession, path: str) -> DataFrame:
-    """products.top_products over the shop tables below path."""
-    t = _tables(spark, path)
-    return products.top_products(t.items, t.products)
-
-def top_product_category_mix(spark: SparkSession, path: str) -> DataFrame:
-    """products.top_product_category_mix over the shop tables below path."""
-    t = _tables(spark, path)
-    return products.top_product_category_mix(t.items, t.products)
-
-def rating_sales_correlation(spark: SparkSession, path: str) -> DataFrame:
-    """products.rating_sales_correlation over the shop tables below path."""
-    t = _tables(spark, path)
-    return products.rating_sales_correlation(t.items, t.products, t.orders)
-
-def top_products_per_category(spark: SparkSession, path: str) -> DataFrame:
-    """products.top_products_per_category over the shop tables below path."""
-    t = _tables(spark, path)
-    return products.top_products_per_category(t.items, t.products, t.orders)
-
-def return_rate_by_category(spark: SparkSession, path: str) -> DataFrame:
-    """products.return_rate_by_category over the shop tables below path."""
-    t = _tables(spark, path)
-    return products.return_rate_by_category(t.items, t.products, t.orders)
-
-def category_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
-    """products.category_monthly_revenue over the shop tables below path."""
-    t = _tables(spark, path)
-    return products.category_monthly_revenue(t.items, t.products, t.orders)
-
-def repeat_purchase_rate(spark: SparkSession, path: str) -> DataFrame:
-    """retention.repeat_purchase_rate over the shop tables below path."""
-    t = _tables(spark, path)
-    return retention.repeat_purchase_rate(t.orders)
-
-def signup_cohorts(spark: SparkSession, path: str) -> DataFrame:
-    """retention.signup_cohorts over the shop tables below path."""
-    t = _tables(spark, path)
-    return retention.signup_cohorts(t.users, t.orders)
-
-def purchase_gaps(spark: SparkSession, path: str) -> DataFrame:
-    """retention.purchase_gaps over the shop tables below path."""
-    t = _tables(spark, path)
-    return retention.purchase_gaps(t.orders)
-
-def repeat_buyer_value(spark: SparkSession, path: str) -> DataFrame:
-    """retention.repeat_buyer_value over the shop tables below path."""
-    t = _tables(spark, path)
-    return retention.repeat_buyer_value(t.orders)
-
-def best_cohorts(spark: SparkSession, path: str) -> DataFrame:
-    """retention.best_cohorts over the shop tables below path."""
-    t = _tables(spark, path)
-    return retention.best_cohorts(t.users, t.orders)
-
-def cohort_retention_matrix(spark: SparkSession, path: str) -> DataFrame:
-    """retention.cohort_retention_matrix over the shop tables below path."""
-    t = _tables(spark, path)
-    return retention.cohort_retention_matrix(t.users, t.orders)
 
 def cohort_revenue_matrix(spark: SparkSession, path: str) -> DataFrame:
     """retention.cohort_revenue_matrix over the shop tables below path."""
     t = _tables(spark, path)
     return retention.cohort_revenue_matrix(t.users, t.orders)
 
-def new_vs_returning_monthly(spark: SparkSession, path: str) -> DataFrame:
-    """retention.new_vs_returning_monthly over the shop tables below path."""
-    t = _tables(spark, path)
-    return retention.new_vs_returning_monthly(t.orders)
-
-def customer_profile(spark: SparkSession, path: str) -> DataFrame:
-    """retention.customer_profile over the shop tables below path."""
-    t = _tables(spark, path)
-    return retention.customer_profile(t.users, t.orders)
-
-def rfm_scores(spark: SparkSession, path: str) -> DataFrame:
-    """retention.rfm_scores over the shop tables below path."""
-    t = _tables(spark, path)
-    return retention.rfm_scores(t.orders)
-
-def executive_summary(spark: SparkSession, path: str) -> DataFrame:
-    """retention.executive_summary over the shop tables below path."""
-    t = _tables(spark, path)
-    return retention.executive_summary(t.users, t.orders, t.items, t.products)
-
 
 def order_line_reconciliation(spark: SparkSession, path: str) -> DataFrame:
     """integrity.order_line_reconciliation over the shop tables below path."""

@@ -31,7 +31,7 @@ def range_splits(df: DataFrame, cols: Sequence[str], buckets: int = 256) -> dict
     probs = [i / buckets for i in range(1, buckets)]
     doubles = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     cuts = doubles.approxQuantile(list(cols), probs, 1.0 / (4 * buckets))
-    return {c: [float("-inf"), *sorted(set(q)), float("inf")] for c, q in zip(cols, cuts)}
+    return {c: [float("-inf"), *sorted({*q} or {0.0}), float("inf")] for c, q in zip(cols, cuts)}
 
 
 def value_rank_counts(
@@ -57,7 +57,7 @@ def value_rank_counts(
     if splits is None:
         probs = [i / buckets for i in range(1, buckets)]
         cuts = per_value.approxQuantile("_x", probs, 1.0 / (4 * buckets))
-        splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+        splits = [float("-inf"), *sorted({*cuts} or {0.0}), float("inf")]
     ranged = Bucketizer(splits=list(splits), inputCol="_x", outputCol="_b").transform(per_value)
     totals = ranged.groupBy("_b").agg(F.sum("_n").alias("_bn"))
     offsets = totals.select(

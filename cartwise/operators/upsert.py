@@ -20,12 +20,3 @@ def latest_per_key(
     packed = F.struct(*[F.col(c) for c in order], *[F.col(v) for v in values])
     latest = df.groupBy(key).agg(F.max(packed).alias("_latest"))
     return latest.select(key, *[F.col("_latest")[c].alias(c) for c in (*order, *values)])
-
-
-def upsert(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Target rows replaced by the update row of the same key; new keys added.
-
-    updates must hold at most one row per key and the columns of target.
-    """
-    kept = target.join(updates.select(key), key, "left_anti")
-    return kept.unionByName(updates.select(*target.columns))

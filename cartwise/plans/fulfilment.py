@@ -84,7 +84,7 @@ def basket_size_monthly(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Lines, units and distinct products per fulfilled order, averaged per month.
 
     Lines are counted per order before the join, so both join sides hold one
-    row per order id; orders without lines count with zero lines.
+    row per order id; orders without lines count as empty baskets in every average.
     """
     baskets = items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("_lines"),
@@ -98,14 +98,13 @@ def basket_size_monthly(items: DataFrame, orders: DataFrame) -> DataFrame:
         "year",
         "month",
         F.coalesce("_lines", F.lit(0)).alias("_lines"),
-        "_units",
+        F.coalesce("_units", F.lit(0)).alias("_units"),
         F.coalesce("_products", F.lit(0)).alias("_products"),
     )
     g = j.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("_lines").alias("lines"),
         F.sum("_units").alias("units"),
-        F.count("_units").alias("_with_units"),
         F.sum("_products").alias("_products"),
     )
     return g.select(
@@ -115,7 +114,7 @@ def basket_size_monthly(items: DataFrame, orders: DataFrame) -> DataFrame:
         "lines",
         "units",
         ratio_r(F.col("lines"), F.col("orders")).alias("avg_lines_per_order"),
-        ratio_r(F.col("units"), F.col("_with_units")).alias("avg_units_per_order"),
+        ratio_r(F.col("units"), F.col("orders")).alias("avg_units_per_order"),
         ratio_r(F.col("_products"), F.col("orders")).alias("avg_products_per_order"),
     ).orderBy("year", "month")
 
@@ -151,14 +150,12 @@ BASKET_SIZE_MONTHLY_SQL = """
 WITH b AS (SELECT order_id, count(*) AS lines, sum(quantity) AS units, count(DISTINCT product_id) AS products
            FROM shop_order_items GROUP BY order_id),
 j AS (SELECT CAST(year(o.order_date) AS INTEGER) AS year, CAST(month(o.order_date) AS INTEGER) AS month,
-             coalesce(b.lines, 0) AS lines, b.units, coalesce(b.products, 0) AS products
+             coalesce(b.lines, 0) AS lines, coalesce(b.units, 0) AS units, coalesce(b.products, 0) AS products
       FROM shop_orders o LEFT JOIN b ON b.order_id = o.order_id
       WHERE o.order_status IN ('completed', 'shipped') AND o.order_date IS NOT NULL)
 SELECT year, month, count(*) AS orders, CAST(sum(lines) AS BIGINT) AS lines, CAST(sum(units) AS BIGINT) AS units,
        CAST((2 * sum(lines) * 100 + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS avg_lines_per_order,
-       CASE WHEN count(units) = 0 THEN NULL ELSE
-         CAST(sign(sum(units)) * ((2 * abs(sum(units)) * 100 + count(units)) // (2 * count(units))) AS DOUBLE) / 100
-       END AS avg_units_per_order,
+       CAST(sign(sum(units)) * ((2 * abs(sum(units)) * 100 + count(*)) // (2 * count(*))) AS DOUBLE) / 100 AS avg_units_per_order,
        CAST((2 * sum(products) * 100 + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS avg_products_per_order
 FROM j GROUP BY 1, 2
 """

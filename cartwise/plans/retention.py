@@ -116,12 +116,12 @@ def purchase_gaps(orders: DataFrame) -> DataFrame:
     )
 
 
-def _mean_exact(s, c):
-    return F.try_divide(s.cast("decimal(20,2)"), c.cast("decimal(20,2)")).cast("decimal(24,12)")
-
-
 def repeat_buyer_value(orders: DataFrame) -> DataFrame:
-    """Fulfilled spend of one-time and repeat buyers and the repeat buyers' value multiple."""
+    """Fulfilled spend of one-time and repeat buyers and the repeat buyers' value multiple.
+
+    Means are never rounded before they are compared: the multiple is one quotient of
+    the exact sums and counts of both groups.
+    """
     typed = _buyers(orders).withColumn(
         "buyer_type", F.when(F.col("k") == 1, "one_time").otherwise("repeat")
     )
@@ -129,16 +129,20 @@ def repeat_buyer_value(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("num_customers"),
         F.sum("spend").alias("_s"),
         F.count("spend").alias("_c"),
-    ).withColumn("_mean", _mean_exact(F.col("_s"), F.col("_c")))
-    base = g.where(F.col("buyer_type") == "one_time").select(F.col("_mean").alias("_base"))
+    )
+    base = g.where(F.col("buyer_type") == "one_time").select(
+        F.col("_s").alias("_s1"), F.col("_c").alias("_c1")
+    )
+    money = lambda c: F.col(c).cast("decimal(20,2)")
+    count = lambda c: F.col(c).cast("decimal(11,0)")
     return (
         g.join(F.broadcast(base), how="left")
         .select(
             "buyer_type",
             "num_customers",
             round_r("_s", 2).alias("total_revenue"),
-            F.round("_mean", 2).cast("double").alias("avg_lifetime_value"),
-            F.round(F.try_divide(F.col("_mean"), F.col("_base")), 2)
+            F.round(F.try_divide(money("_s"), count("_c")), 2).cast("double").alias("avg_lifetime_value"),
+            F.round(F.try_divide(money("_s") * count("_c1"), money("_s1") * count("_c")), 2)
             .cast("double")
             .alias("value_multiple"),
         )
@@ -320,40 +324,38 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
     """Recency, frequency and monetary scores from 1 to 5 per buyer.
 
     A score is 1 + floor(5 * share of buyers strictly worse on that measure),
-    so equal values get equal scores. The strictly-worse counts come from
-    running sums over the distinct values of each measure, cut into ranges
-    by one shared quantile pass over the buyers.
+    so equal values get equal scores. It rises at four values of the measure at most.
+    These are found from counts per distinct value, and one row of them scores all buyers.
     """
     base = rfm_base(orders)
     n = base.agg(F.count(F.lit(1)).alias("_n"))
-    splits = range_splits(base, ["recency_days", "frequency", "monetary"])
-    rec = value_rank_counts(base, "recency_days", splits=splits["recency_days"]).select(
-        "recency_days", F.col("n_greater").alias("_r")
-    )
-    freq = value_rank_counts(base, "frequency", splits=splits["frequency"]).select(
-        "frequency", F.col("n_smaller").alias("_f")
-    )
-    mon = value_rank_counts(base, "monetary", splits=splits["monetary"]).select(
-        "monetary", F.col("n_smaller").alias("_m")
-    )
+    measures = {"recency_days": "n_greater", "frequency": "n_smaller", "monetary": "n_smaller"}
+    splits = range_splits(base, list(measures))
+    limits = None
+    for col, worse in measures.items():
+        first = F.max if worse == "n_greater" else F.min
+        reached = lambda k: F.when(F.col(worse) * 5 >= F.col("_n") * k, F.col(col))
+        row = value_rank_counts(base, col, splits=splits[col]).crossJoin(F.broadcast(n)).agg(
+            *[first(reached(k)).alias(f"_{col}_{k}") for k in range(1, 5)]
+        )
+        limits = row if limits is None else limits.crossJoin(F.broadcast(row))
 
-    def score(c: str):
-        return (F.lit(1) + int_div(F.col(c) * 5, F.col("_n"))).cast("int")
+    def score(col: str):
+        total = F.lit(1)
+        for k in range(1, 5):
+            limit = F.col(f"_{col}_{k}")
+            passed = F.col(col) <= limit if measures[col] == "n_greater" else F.col(col) >= limit
+            total = total + F.when(passed, 1).otherwise(0)
+        return total.cast("int")
 
-    scored = (
-        base.join(rec, "recency_days")
-        .join(freq, "frequency")
-        .join(mon, "monetary")
-        .crossJoin(F.broadcast(n))
-        .select(
-            "user_id",
-            "recency_days",
-            "frequency",
-            "monetary",
-            score("_r").alias("r_score"),
-            score("_f").alias("f_score"),
-            score("_m").alias("m_score"),
-        )
+    scored = base.crossJoin(F.broadcast(limits)).select(
+        "user_id",
+        "recency_days",
+        "frequency",
+        "monetary",
+        score("recency_days").alias("r_score"),
+        score("frequency").alias("f_score"),
+        score("monetary").alias("m_score"),
     )
     return scored.withColumn(
         "rfm_segment",

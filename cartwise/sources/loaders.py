@@ -9,6 +9,7 @@ filter pushdown reach the Parquet scan.
 from __future__ import annotations
 
 import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -36,78 +37,51 @@ def check_schema(found: StructType, declared: StructType, table: str) -> None:
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
 
 
-# Stored tables whose schema this Spark application has already checked.
-_CHECKED: set[tuple[str, str, str]] = set()
-
-
-def _check_once(spark: SparkSession, path: str, table: str, read_schema) -> None:
-    key = (spark.sparkContext.applicationId, table, path)
-    if key not in _CHECKED:
-        check_schema(read_schema(), SHOP_SCHEMAS[table], table)
-        _CHECKED.add(key)
-
-
 def table_path(base: str, table: str, fmt: str = "parquet") -> str:
     """Location of one extract below a base folder."""
     return os.path.join(base, f"{table}.{fmt}") if fmt != "catalog" else table
 
 
-def read_table(
-    spark: SparkSession,
-    base: str,
-    table: str,
-    fmt: str = "parquet",
-    check: bool = True,
-) -> DataFrame:
-    """Read one extract with its declared schema.
+def read_table(spark: SparkSession, base: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """The declared columns of one extract, whose stored schema is checked at every read.
 
     fmt is "parquet" (one file or folder per table below base), "csv" (with a
-    header row) or "catalog" (a table registered in the session catalog, with base
-    as an optional database name). A stored schema is checked the first time the
-    application reads that table.
+    header row, which must name the declared columns in order) or "catalog" (a table
+    registered in the session catalog, with base as an optional database name).
     """
     declared = SHOP_SCHEMAS[table]
-    if fmt == "parquet":
-        path = table_path(base, table)
-        if check:
-            _check_once(spark, path, table, lambda: spark.read.parquet(path).schema)
-        return spark.read.schema(declared).parquet(path)
     if fmt == "csv":
-        path = os.path.join(base, f"{table}.csv")
         return (
             spark.read.schema(declared)
             .option("header", True)
+            .option("enforceSchema", False)
             .option("mode", "FAILFAST")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
+            .csv(table_path(base, table, "csv"))
         )
-    if fmt == "catalog":
-        name = f"{base}.{table}" if base else table
-        df = spark.table(name)
-        if check:
-            check_schema(df.schema, declared, table)
-        return df.select([f.name for f in declared.fields])
-    raise ValueError(f"unknown format {fmt}")
+    if fmt == "parquet":
+        stored = spark.read.parquet(table_path(base, table))
+    elif fmt == "catalog":
+        stored = spark.table(f"{base}.{table}" if base else table)
+    else:
+        raise ValueError(f"unknown format {fmt}")
+    check_schema(stored.schema, declared, table)
+    return stored.select([f.name for f in declared.fields])
 
 
 class ShopTables:
     """The five shop extracts below one folder, each read on first use."""
 
-    def __init__(
-        self, spark: SparkSession, base: str, fmt: str = "parquet", check: bool = True
-    ):
+    def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet"):
         self.spark = spark
         self.base = base
         self.fmt = fmt
-        self.check = check
         self._cache: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(
-                self.spark, self.base, name, self.fmt, self.check
-            )
+            self._cache[name] = read_table(self.spark, self.base, name, self.fmt)
         return self._cache[name]
 
     @property
@@ -131,8 +105,6 @@ class ShopTables:
         return self.table("order_status_changes")
 
 
-def load_shop_tables(
-    spark: SparkSession, base: str, fmt: str = "parquet", check: bool = True
-) -> ShopTables:
+def load_shop_tables(spark: SparkSession, base: str, fmt: str = "parquet") -> ShopTables:
     """Tables found below base; each is read and checked when first used."""
-    return ShopTables(spark, base, fmt, check)
+    return ShopTables(spark, base, fmt)

@@ -2,7 +2,7 @@
 
 Locations come from the session, so a cluster names shared storage once:
 ``spark.cartwise.output.dir`` (else Spark's ``spark.sql.warehouse.dir``) for
-written tables, ``spark.checkpoint.dir`` for lineage cuts, and
+written tables, and
 ``spark.sql.streaming.checkpointLocation`` for streaming checkpoints (else a
 ``_checkpoint`` folder inside the job's output, so state and output stay
 together). Job folders are keyed by a digest of the source location, so two
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -25,19 +26,10 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints, as the session names it."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = os.path.join(output_root(spark), "_checkpoints")
-    return root.rstrip("/")
-
-
 def source_key(source: str) -> str:
-    """Short stable digest of a source location."""
-    return hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    """Short stable digest of a source location; a URI has one, wherever the application runs."""
+    whole = source.rstrip("/") if re.match("[A-Za-z][A-Za-z0-9+.-]*:", source) else os.path.abspath(source)
+    return hashlib.sha1(whole.encode()).hexdigest()[:12]
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:

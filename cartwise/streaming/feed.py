@@ -67,7 +67,6 @@ def run_order_status(
     table: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    timeout_s: float | None = None,
 ) -> StreamingQuery:
     """Process all available feed files into the order status table and stop.
 
@@ -90,7 +89,7 @@ def run_order_status(
         .trigger(availableNow=True)
         .start()
     )
-    run_until_caught_up(q, timeout_s)
+    run_until_caught_up(q)
     return q
 
 
@@ -142,7 +141,6 @@ def run_daily_status_counts(
     table: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    timeout_s: float | None = None,
 ) -> StreamingQuery:
     """Process all available feed files into per-day status counts and stop.
 
@@ -194,7 +192,7 @@ def run_daily_status_counts(
         .trigger(availableNow=True)
         .start()
     )
-    run_until_caught_up(q, timeout_s)
+    run_until_caught_up(q)
     return q
 
 

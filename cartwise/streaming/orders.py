@@ -53,7 +53,6 @@ def run_monthly_revenue(
     table: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    timeout_s: float | None = None,
 ) -> StreamingQuery:
     """Process all available order files into the month table and stop.
 
@@ -75,7 +74,7 @@ def run_monthly_revenue(
         .trigger(availableNow=True)
         .start()
     )
-    run_until_caught_up(q, timeout_s)
+    run_until_caught_up(q)
     return q
 
 
@@ -102,7 +101,6 @@ def run_order_alerts(
     checkpoint: str,
     threshold: Decimal = Decimal("5000.00"),
     max_files_per_trigger: int | None = None,
-    timeout_s: float | None = None,
 ) -> StreamingQuery:
     """Append alerts for all available order files to the alert table and stop.
 
@@ -119,7 +117,7 @@ def run_order_alerts(
         .trigger(availableNow=True)
         .start()
     )
-    run_until_caught_up(q, timeout_s)
+    run_until_caught_up(q)
     return q
 
 

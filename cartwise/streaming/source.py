@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -12,23 +10,18 @@ from pyspark.sql.types import StructType
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files at path (a folder that files arrive in, or one file).
+    """Stream the Parquet files at path: a folder that files arrive in, or one file.
 
-    A single local file is streamed as the only matching file of its folder.
+    The path is given as a pattern that only it matches, since a stream takes a file
+    in no other form; folders and files of any store are so read alike.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        folder, name = os.path.split(os.path.abspath(path))
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    whole = path.rstrip("/")
+    return reader.parquet(f"{whole[:-1]}[{whole[-1]}]")
 
 
-def run_until_caught_up(query: StreamingQuery, timeout_s: float | None = None) -> None:
-    """Wait for an available-now query to process everything and stop."""
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+def run_until_caught_up(query: StreamingQuery) -> None:
+    """Wait until an available-now query has processed everything; its failure is raised."""
+    query.awaitTermination()

@@ -11,10 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cartwise.sources import load_shop_tables
-
-
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from helpers import data_dir
 
 
 @pytest.fixture(scope="session")

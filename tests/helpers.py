@@ -8,6 +8,11 @@ import duckdb
 TABLES = ["shop_users", "shop_products", "shop_orders", "shop_order_items", "order_status_changes"]
 
 
+def data_dir() -> str:
+    """The folder that holds the tables at all sizes."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:

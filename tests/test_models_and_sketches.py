@@ -25,17 +25,22 @@ def test_forecast_matches_least_squares(sf001):
         assert r.forecast_revenue == pytest.approx(intercept + slope * r.t, rel=1e-9)
 
 
-def test_churn_model_ranks_held_out_buyers(sf001):
-    frame = models.churn_frame(sf001.users, sf001.orders)
-    train, test = frame.randomSplit([0.7, 0.3], seed=11)
-    model = models.fit_churn_model(train)
-    scored = models.score_churn(model, test).withColumn("churned", F.col("churned").cast("double"))
+def test_churn_scores_rank_buyers_after_the_cutoff(sf001):
+    scored = models.churn_risk_model(sf001.users, sf001.orders)
     auc = BinaryClassificationEvaluator(
         rawPredictionCol="churn_probability", labelCol="churned"
-    ).evaluate(scored)
+    ).evaluate(scored.withColumn("churned", F.col("churned").cast("double")))
     assert auc >= 0.65
 
 
+def test_churn_training_does_not_see_orders_from_the_cutoff_on(sf001):
+    last = sf001.orders.agg(F.max("order_date")).first()[0]
+    late = F.to_date("order_date") >= F.date_sub(F.lit(last).cast("date"), 90)
+    changed = sf001.orders.where(~late | (F.col("order_date") == F.lit(last)))
+    frames = [models.churn_frame(sf001.users, o, periods_back=1) for o in (sf001.orders, changed)]
+    assert sorted(map(tuple, frames[0].collect())) == sorted(map(tuple, frames[1].collect()))
+
+
 def test_churn_label_is_exact(sf001):
     got = {r.user_id: r.churned for r in models.churn_frame(sf001.users, sf001.orders).collect()}
     o = sf001.orders.where(F.col("order_status").isin("completed", "shipped") & F.col("order_date").isNotNull())

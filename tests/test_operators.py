@@ -18,8 +18,12 @@ from cartwise.operators import (
     range_splits,
     top_per_group,
     value_rank_counts,
+    with_moments,
     with_share,
+    zscore,
 )
+from cartwise.plans import fulfilment, retention
+from cartwise.sources.schemas import ORDER_ITEMS_SCHEMA, ORDERS_SCHEMA
 
 
 def test_ratio_rounds_half_away_from_zero(spark):
@@ -169,3 +173,38 @@ def test_value_rank_counts_with_shared_splits(spark):
         assert set(got) == set(present)
         for v in set(present):
             assert got[v] == (sum(x < v for x in present), sum(x > v for x in present))
+
+
+def _orders(spark, rows):
+    """Orders (user_id, order_date, total_amount) that were completed."""
+    return spark.createDataFrame(
+        [(k, u, dt.datetime.fromisoformat(d), "completed", Decimal(a)) for k, (u, d, a) in enumerate(rows)],
+        ORDERS_SCHEMA,
+    )
+
+
+def test_value_multiple_compares_unrounded_means(spark):
+    one_time = [(1, "2024-01-01", "66.67"), (2, "2024-01-01", "66.67"), (3, "2024-01-01", "66.66")]
+    repeat = [(4, "2024-01-01", "33.00"), (4, "2024-01-02", "34.00")]
+    got = {r.buyer_type: r.value_multiple for r in retention.repeat_buyer_value(_orders(spark, one_time + repeat)).collect()}
+    assert got == {"one_time": 1.0, "repeat": 1.01}  # 67 / (200 / 3) = 1.005
+
+
+def test_rfm_scores_by_hand(spark):
+    rows = [(1, "2024-01-01", "10.00"), (2, "2024-01-02", "10.00"), (3, "2024-01-03", "20.00"), (4, "2024-01-04", "30.00"), (5, "2024-01-05", "40.00")]
+    got = {r.user_id: r.rfm_segment for r in retention.rfm_scores(_orders(spark, rows)).collect()}
+    assert got == {1: "111", 2: "211", 3: "313", 4: "414", 5: "515"}
+    assert retention.rfm_scores(_orders(spark, [])).count() == 0
+
+
+def test_baskets_share_one_denominator(spark):
+    orders = _orders(spark, [(1, "2024-01-01", "1.00"), (2, "2024-01-01", "1.00")])
+    items = spark.createDataFrame([(0, 7, 3, Decimal("1.00"))], ORDER_ITEMS_SCHEMA)
+    r = fulfilment.basket_size_monthly(items, orders).first()
+    assert (r.avg_lines_per_order, r.avg_units_per_order, r.avg_products_per_order) == (0.5, 1.5, 0.5)
+
+
+def test_zscores_use_the_sample_deviation(spark):
+    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (None,)], "x double")
+    got = [r.z for r in with_moments(df, df, "x").withColumn("z", zscore("x")).orderBy("x").collect()]
+    assert got == [None, -1.0, 0.0, 1.0]

@@ -6,8 +6,7 @@ import pytest
 
 from cartwise import jobs
 from cartwise.plans import customers, fulfilment, integrity, maintenance, models, retention
-from conftest import data_dir
-from helpers import duck, duck_rows, rows_of
+from helpers import data_dir, duck, duck_rows, rows_of
 
 NAMED = {
     "order_line_reconciliation": (

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from cartwise import jobs
 from cartwise.plans import maintenance
 from cartwise.sources import SchemaMismatch, check_schema, read_table
+from cartwise.sources.locations import source_key
 from cartwise.sources.schemas import ORDERS_SCHEMA
-
-from conftest import data_dir
+from helpers import data_dir
 
 
 def test_schema_check_names_the_problem(spark):
@@ -61,12 +61,29 @@ def test_double_submission_cleanup_law(sf001):
     assert dropped.join(cleaned, "order_id", "left_semi").count() == 0
 
 
-def test_status_upsert_is_idempotent(sf001):
-    once = maintenance.order_status_upsert(sf001.orders, sf001.changes)
-    twice = maintenance.order_status_upsert(
-        once.drop("status_changed_at"), sf001.changes.unionByName(sf001.changes)
-    )
-    assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
+def test_status_batches_in_any_order_give_the_result_of_the_whole_feed(sf001):
+    whole = maintenance.apply_status_changes(sf001.orders, sf001.changes)
+    old = F.pmod(F.xxhash64("change_id"), F.lit(2)) == 0
+    table = sf001.orders
+    for batch in (sf001.changes.where(~old), sf001.changes.where(old), sf001.changes.where(~old)):
+        table = maintenance.apply_status_changes(table, batch)
+    assert sorted(map(tuple, whole.collect()), key=repr) == sorted(map(tuple, table.collect()), key=repr)
+
+
+def test_a_table_that_lost_a_column_fails_when_read_again(spark, scratch):
+    folder = os.path.join(scratch, "rewritten")
+    orders = spark.read.parquet(os.path.join(data_dir(), "sf0.001", "shop_orders.parquet")).limit(5)
+    orders.write.parquet(os.path.join(folder, "shop_orders.parquet"))
+    assert read_table(spark, folder, "shop_orders").count() == 5
+    orders.drop("total_amount").write.mode("overwrite").parquet(os.path.join(folder, "shop_orders.parquet"))
+    with pytest.raises(SchemaMismatch, match="total_amount"):
+        read_table(spark, folder, "shop_orders")
+
+
+def test_a_uri_has_one_key_in_every_working_directory(monkeypatch, scratch):
+    here = source_key("s3a://bucket/shop/")
+    monkeypatch.chdir(scratch)
+    assert source_key("s3a://bucket/shop") == here
 
 
 def test_dashboard_refresh_replaces_panels(spark):

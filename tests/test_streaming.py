@@ -10,8 +10,7 @@ import pytest
 from cartwise import streaming
 from cartwise.streaming import feed, orders
 
-from conftest import data_dir
-from helpers import duck, duck_rows, rows_of
+from helpers import data_dir, duck, duck_rows, rows_of
 
 
 def split_into_arrivals(src: str, parts: int, folder: str, extra=None):
