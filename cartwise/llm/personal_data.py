@@ -34,6 +34,9 @@ LABELLED = r"(?<![\p{L}\p{N}_-])(\p{L}[\p{L}\p{N}_-]{0,40}+)\s{0,3}+([:=#])\s{0,
 #: Turns of scoring; the trust a pattern needs; what it is short of trust by, in values.
 TURNS, TRUSTED, DOUBT = 3, 0.75, 1.0
 
+#: Columns that are there only while texts meet what was found in them.
+KEY, FOUND = "key of the text", "found in the text"
+
 SPAN = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -87,12 +90,12 @@ def by_format(text: Column, kind: str) -> Column:
 
 
 def _labelled(docs: DataFrame, text: str) -> DataFrame:
-    """(text_key, number, pattern, value, start, end) of every labelled value; equal texts count once."""
-    texts = docs.where(F.col(text).rlike(LABELLED)).select(F.sha2(text, 256).alias("text_key"), F.posexplode(_placed(_cut(F.col(text), LABELLED))).alias("number", "span"))
+    """(KEY, number, pattern, value, start, end) of every labelled value; equal texts count once."""
+    texts = docs.where(F.col(text).rlike(LABELLED)).select(F.sha2(text, 256).alias(KEY), F.posexplode(_placed(_cut(F.col(text), LABELLED))).alias("number", "span"))
     part = lambda k: F.regexp_extract("span.match", LABELLED, k)
     return texts.select(
-        "text_key", "number", F.concat(F.lower(part(1)), part(2)).alias("pattern"), part(3).alias("value"), F.col("span.end").alias("end")
-    ).withColumn("start", F.col("end") - F.length("value")).dropDuplicates(["text_key", "number"])
+        KEY, "number", F.concat(F.lower(part(1)), part(2)).alias("pattern"), part(3).alias("value"), F.col("span.end").alias("end")
+    ).withColumn("start", F.col("end") - F.length("value")).dropDuplicates([KEY, "number"])
 
 
 def _seed_kind(value: Column) -> Column:
@@ -110,10 +113,10 @@ class Contexts:
         self.patterns = trusted_patterns(self.values)
 
     def found(self) -> DataFrame:
-        """(text_key, found: array<struct<kind, start, end, number>>) of texts with values after trusted patterns."""
+        """(KEY, FOUND: array<struct<kind, start, end, number>>) of texts with values after trusted patterns."""
         looks_right = (F.length("value") >= 6) & F.col("value").rlike("[0-9]")
         hits = self.values.where(looks_right).join(self.patterns, "pattern")
-        return hits.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end", "number"))).alias("found"))
+        return hits.groupBy(KEY).agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end", "number"))).alias(FOUND))
 
 
 def trusted_patterns(values: DataFrame) -> DataFrame:
@@ -137,26 +140,26 @@ def trusted_patterns(values: DataFrame) -> DataFrame:
 
 
 def _with_found(docs: DataFrame, contexts: Contexts, text: str) -> DataFrame:
-    """docs with `found` of their texts; only texts with labelled values meet the others' findings."""
+    """docs with FOUND of their texts; only texts with labelled values meet the others' findings."""
     labelled = F.coalesce(F.col(text).rlike(LABELLED), F.lit(False))
     found = contexts.found()
-    none = F.lit(None).cast(found.schema["found"].dataType)
-    some = docs.where(labelled).withColumn("text_key", F.sha2(text, 256)).join(found, "text_key", "left").drop("text_key")
-    return docs.where(~labelled).withColumn("found", none).unionByName(some)
+    none = F.lit(None).cast(found.schema[FOUND].dataType)
+    some = docs.where(labelled).withColumn(KEY, F.sha2(text, 256)).join(found, KEY, "left").drop(KEY)
+    return docs.where(~labelled).withColumn(FOUND, none).unionByName(some)
 
 
 def find(docs: DataFrame, text: str = "text") -> DataFrame:
     """(all columns but the text, by_format, by_context), both SPAN, in characters, of each row of docs.
 
     Null and empty texts hold nothing; repeated rows get equal spans. by_format is ordered by kind
-    and start, and by_context holds no span that by_format has. Columns named text_key, found,
-    by_format or by_context are replaced.
+    and start, and by_context holds no span that by_format has. Columns named by_format
+    or by_context are replaced.
     """
-    docs = docs.drop("text_key", "found", "by_format", "by_context").withColumn(text, F.coalesce(text, F.lit("")))
+    docs = docs.drop("by_format", "by_context").withColumn(text, F.coalesce(text, F.lit("")))
     formats = F.concat(*(by_format(F.col(text), kind) for kind in FORMATS))
-    spans = F.transform(F.coalesce("found", F.expr("cast(array() as array<struct<kind:string,start:int,end:int,number:int>>)")), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    spans = F.transform(F.coalesce(F.col(f"`{FOUND}`"), F.expr("cast(array() as array<struct<kind:string,start:int,end:int,number:int>>)")), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     out = _with_found(docs, Contexts(docs, text), text).withColumn("by_format", formats)
-    return out.withColumn("by_context", F.array_except(spans, "by_format")).drop(text, "found")
+    return out.withColumn("by_context", F.array_except(spans, "by_format")).drop(text, FOUND)
 
 
 def mask(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -165,11 +168,11 @@ def mask(docs: DataFrame, text: str = "text") -> DataFrame:
     Values found by context go first, then each format in turn, in what the others left.
     """
     given = docs.columns
-    out = _with_found(docs.drop("text_key", "found"), Contexts(docs, text), text)
+    out = _with_found(docs, Contexts(docs, text), text)
 
     def by_context(cuts: Column) -> Column:
         def swap(cut: Column, number: Column) -> Column:
-            return _once(F.get(F.filter("found", lambda f: f["number"] == number), F.lit(0)), lambda f: F.when(
+            return _once(F.get(F.filter(F.col(f"`{FOUND}`"), lambda f: f["number"] == number), F.lit(0)), lambda f: F.when(
                 f.isNull(), cut["match"]).otherwise(F.concat(F.substring(cut["match"], F.lit(1), F.length(cut["match"]) - f["end"] + f["start"]), F.lit("["), f["kind"], F.lit("]"))))
         return F.transform(cuts, lambda c, k: F.struct(c["before"].alias("before"), swap(c, k).alias("match")))
 
@@ -178,8 +181,8 @@ def mask(docs: DataFrame, text: str = "text") -> DataFrame:
         rest = F.element_at(F.split(text_now, pattern, -1), -1)
         return F.concat(F.array_join(F.transform(swap(cuts), lambda c: F.concat(c["before"], c["match"])), ""), rest)
 
-    out = out.withColumn(text, F.when(F.col("found").isNull(), F.col(text)).otherwise(joined(F.col(text), LABELLED, by_context)))
+    out = out.withColumn(text, F.when(F.col(f"`{FOUND}`").isNull(), F.col(text)).otherwise(joined(F.col(text), LABELLED, by_context)))
     for kind, pattern in FORMATS.items():
         swap = lambda cuts, kind=kind: F.transform(cuts, lambda c: F.struct(c["before"].alias("before"), F.when(_valid(kind, c["match"]), f"[{kind}]").otherwise(c["match"]).alias("match")))
         out = out.withColumn(text, F.when(F.col(text).rlike(HINTS[kind]), joined(F.col(text), pattern, swap)).otherwise(F.col(text)))
-    return out.select(given)
+    return out.select([F.col(f"`{c}`") for c in given])
