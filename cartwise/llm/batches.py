@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 #: Bytes of text that one step of Python code works on; a longer text is a step of its own.
 BLOCK_BYTES = 4 << 20
+#: The same for new columns, whose code holds up to a hundred bytes for each of the text.
+COLUMN_BYTES = 1 << 20
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -69,7 +71,7 @@ def add_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            for start, block in blocks(batch.column(at)):
+            for start, block in blocks(batch.column(at), COLUMN_BYTES):
                 part = batch.slice(start, len(block))
                 yield pa.RecordBatch.from_arrays([*part.columns[:kept], *work(block)], names=given.names)
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.llm.batches import add_columns, blocks
+from cartwise.llm.batches import COLUMN_BYTES, add_columns, blocks
 
 ORDER = 4
 #: The models are fitted on about this many documents of each language.
@@ -63,7 +63,7 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each language, length and character run: its hash, its context's, its ending's, its number."""
     for batch in batches:
         langs = np.array(batch.column(0).to_pylist(), object)
-        for start, texts in blocks(batch.column(1)):
+        for start, texts in blocks(batch.column(1), COLUMN_BYTES):
             chars, of = characters(texts)
             own = langs[start : start + len(texts)]
             for lang in set(own):
@@ -192,7 +192,7 @@ def fit(docs: DataFrame, learn: Column, lang: str = "lang", text: str = "text",
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in blocks(batch.column(1)):
+            for start, texts in blocks(batch.column(1), COLUMN_BYTES):
                 found = sent.value.cross_entropy(texts)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), pa.array(list(found), pa.list_(pa.float64()))], names=["lang", "nats"])
 

@@ -34,9 +34,9 @@ UNIGRAM, PAIRS = 1, 2
 #: An unknown character weighs so much more than the rarest piece.
 UNKNOWN_WEIGHT = 10.0
 #: Chunks of text whose encoding a task remembers, and their length at most; a full memory starts anew.
-REMEMBERED, LONGEST = 600_000, 64
+REMEMBERED, LONGEST = 250_000, 64
 #: Pairs of pieces known to keep or break the rule.
-PAIRS_REMEMBERED = 1_000_000
+PAIRS_REMEMBERED = 250_000
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -135,7 +135,7 @@ class Transducers:
         apart = not any(SPACE in p.lstrip(SPACE) for p in self.pieces)
         self.chunks = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s:.+)").findall
         self.known: dict[str, bytes] = {}
-        self.side_by_side: dict[tuple[int, int], bool] = {}
+        self.side_by_side: dict[int, bool] = {}
         self.histories: dict[int, tuple | None] = {}
 
     def normalise(self, text: str) -> str:
@@ -227,9 +227,10 @@ class Transducers:
                 if (end, piece) in dead:
                     continue
                 if piece >= 0:
-                    allowed = self.side_by_side.get((before, piece))
+                    pair = before * len(self.scores) + piece
+                    allowed = self.side_by_side.get(pair)
                     if allowed is None:
-                        allowed = self.side_by_side[before, piece] = self._may_follow(before, piece)
+                        allowed = self.side_by_side[pair] = self._may_follow(before, piece)
                     if not allowed:
                         continue
                 path.append(piece)
