@@ -98,7 +98,7 @@ def document_pieces(spark: SparkSession, path: str, model: str | None = None) ->
 
     model names the model file; without it, the one in the folder that TOKENIZER_DIR names.
     """
-    transducers = sentence_pieces.load(model or sentence_pieces.default_model())
+    transducers = sentence_pieces.load(model or sentence_pieces.default_model(), remembered=500_000)
     docs = sentence_pieces.encode(read_table(spark, path, "documents").select("doc_id", "text"), transducers)
     decoded = sentence_pieces.decode(docs.drop("text"), transducers)
     return decoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "decoded")

@@ -95,7 +95,8 @@ def character_rules(packed: bytes) -> dict[str, str]:
 class Transducers:
     """A compiled model."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, remembered: int = REMEMBERED):
+        self.remembered = remembered
         self.pieces: dict[str, int] = {}
         self.bytes: dict[int, int] = {}
         self.output: list[bytes] = []
@@ -269,7 +270,7 @@ class Transducers:
             if ids is None:
                 ids = np.array(self.shortest_path(chunk), "<i4").tobytes()
                 if len(chunk) <= LONGEST:
-                    if len(known) >= REMEMBERED:
+                    if len(known) >= self.remembered:
                         known.clear()
                     known[chunk] = ids
             out.append(ids)
@@ -290,9 +291,12 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def load(path: str) -> Transducers:
-    """The compiled transducers of a .model file, read where the application runs."""
-    return Transducers(Path(path).read_bytes())
+def load(path: str, remembered: int = REMEMBERED) -> Transducers:
+    """The compiled transducers of a .model file, read where the application runs.
+
+    remembered is the number of chunks whose encoding each Python worker keeps: 250,000 take some 100 MB.
+    """
+    return Transducers(Path(path).read_bytes(), remembered)
 
 
 def encode(docs: DataFrame, model: Transducers, text: str = "text", into: str = "piece_ids") -> DataFrame:
