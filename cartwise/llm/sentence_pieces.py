@@ -129,8 +129,17 @@ class Transducers:
         self.rules = character_rules(rules)
         self.rewrite = re.compile("|".join(map(re.escape, sorted(self.rules, key=len, reverse=True)))) if self.rules else None
         self.scores, self.text = scores, {v: k for k, v in self.pieces.items()}
-        # All beginnings of pieces; those that are no piece have -1.
-        self.begun = {p[:k]: -1 for p in self.pieces for k in range(1, len(p))} | self.pieces
+        # What may follow the characters read so far: the piece they then make, or -1, and what may follow those.
+        self.begun: dict[str, list] = {}
+        for p, name in self.pieces.items():
+            after = self.begun
+            for character in p:
+                step = after.setdefault(character, [-1, {}])
+                after = step[1]
+            step[0] = name
+        self.longest = max(map(len, self.pieces), default=0)
+        # Characters that each piece reads; the last is for -1, an unknown character.
+        self.lengths = [len(self.text.get(k, "")) for k in range(len(scores))] + [1]
         self.unknown_weight = UNKNOWN_WEIGHT - min((scores[k] for k in self.pieces.values()), default=0.0)
         # Where no piece holds a space after another character, words are encoded one by one.
         apart = not any(SPACE in p.lstrip(SPACE) for p in self.pieces)
@@ -189,10 +198,12 @@ class Transducers:
     def _read(self, chunk: str, at: int) -> list[int]:
         """Pieces that begin at a position, the shortest first."""
         found = []
-        for end in range(at + 1, len(chunk) + 1):
-            piece = self.begun.get(chunk[at:end])
-            if piece is None:
+        after = self.begun
+        for character in chunk[at : at + self.longest]:
+            step = after.get(character)
+            if step is None:
                 break
+            piece, after = step
             if piece >= 0:
                 found.append(piece)
         return found
@@ -219,32 +230,32 @@ class Transducers:
         Which steps may follow depends on the position and the last piece alone, so a pair
         of them that led nowhere is not tried again.
         """
-        path, ends, left, dead = [-1], [0], [self._read(chunk, 0) or [-1]], set()
-        while ends[-1] < len(chunk):
-            before, at, options = path[-1], ends[-1], left[-1]
+        size, count, lengths, known = len(chunk), len(self.scores), self.lengths, self.side_by_side
+        before, at, options = -1, 0, self._read(chunk, 0) or [-1]
+        path, dead = [], set()
+        while at < size:
             while options:
                 piece = options.pop()
-                end = at + (len(self.text[piece]) if piece >= 0 else 1)
-                if (end, piece) in dead:
+                end = at + lengths[piece]
+                if dead and (end, piece) in dead:
                     continue
                 if piece >= 0:
-                    pair = before * len(self.scores) + piece
-                    allowed = self.side_by_side.get(pair)
+                    pair = before * count + piece
+                    allowed = known.get(pair)
                     if allowed is None:
-                        allowed = self.side_by_side[pair] = self._may_follow(before, piece)
+                        allowed = known[pair] = self._may_follow(before, piece)
                     if not allowed:
                         continue
-                path.append(piece)
-                ends.append(end)
-                left.append(self._read(chunk, end) or [-1])
+                path.append((before, at, options))
+                before, at = piece, end
+                options = (self._read(chunk, end) or [-1]) if end < size else []
                 break
             else:
                 dead.add((at, before))
-                for x in (path, ends, left):
-                    x.pop()
-        if len(self.side_by_side) > PAIRS_REMEMBERED:
-            self.side_by_side.clear()
-        return path[1:]
+                before, at, options = path.pop()
+        if len(known) > PAIRS_REMEMBERED:
+            known.clear()
+        return [step[0] for step in path[1:]] + [before] if path else []
 
     def _lightest(self, chunk: str) -> list[int]:
         """The path of least total weight; -1: an unknown character."""
