@@ -73,6 +73,24 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(text).mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int = HEAD) -> list[tuple[bytes, int]]:
+    """The words counted most often, at most `most`, the most frequent first.
+
+    Words of about equal counts are all in or all out, so that only words of the result
+    leave their tasks.
+    """
+    level = F.floor(F.log2("n") * 16)
+    held, least = 0, None
+    for r in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).collect(), key=lambda r: -r.level):
+        held += r.words
+        if held > most:
+            break
+        least = r.level
+    if least is None:
+        return []
+    return sorted(((bytes(r.word), r.n) for r in counts.where(level >= least).collect()), key=lambda w: (-w[1], w[0]))
+
+
 class Lexicon:
     """The frequent words: their symbols and counts; and the totals behind the estimates."""
 
@@ -201,7 +219,7 @@ def score_documents(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text
     # Grouped as rest_symbol() groups.
     group = F.crc32(F.substring("word", -2, 2)) % REST
     groups = {r.g: (r.n, r.v) for r in counts.groupBy(group.alias("g")).agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()}
-    head = [(bytes(r.word), r.n) for r in counts.orderBy(F.desc("n"), "word").limit(HEAD).collect()]
+    head = frequent_words(counts)
     ends = training.count()
     tokens = sum(n for n, _ in groups.values()) + ends
     types = sum(v for _, v in groups.values()) + (ends > 0)

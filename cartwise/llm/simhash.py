@@ -25,7 +25,7 @@ from cartwise.llm.batches import add_columns, checkpoint
 from cartwise.llm.components import components
 
 BITS = 64
-#: Fingerprints from which the parts and thresholds are planned.
+#: About so many fingerprints serve to plan the parts and thresholds.
 SAMPLE = 2048
 #: What making, sending and sorting one probe costs, in comparisons.
 PROBE_COST = 100
@@ -183,7 +183,8 @@ def links(distinct: DataFrame, distance: int = 4) -> DataFrame:
     total = distinct.count()
     if total < 2:
         return distinct.where("false").select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b"))
-    sample = [r.fingerprint for r in distinct.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(SAMPLE).collect()]
+    drawn = F.pmod(F.xxhash64("fingerprint"), F.lit(total)) < SAMPLE
+    sample = sorted(r.fingerprint for r in distinct.where(drawn).collect())
     masks = _masks(plan(np.array(sample, np.int64).view(np.uint64), total, distance))
     probes = distinct.select("fingerprint", F.posexplode(F.array([F.lit(m) for m in masks])).alias("probe", "mask"))
     # Groups are told apart by a hash: should two share one, more is compared and nothing missed.

@@ -88,3 +88,15 @@ def test_groups_agree_between_spark_and_python(spark):
     found = spark.createDataFrame([(w,) for w in (b"a", b"ab", b"abc", "é".encode())], "word binary")
     for r in found.select("word", (F.crc32(F.substring("word", -2, 2)) % language_model.REST).alias("g")).collect():
         assert r.g == zlib.crc32(bytes(r.word)[-2:]) % language_model.REST
+
+
+def test_frequent_words_are_the_most_frequent_ones(spark):
+    rows = [(b"w%03d" % k, 1 + k // 10) for k in range(300)]
+    counts = spark.createDataFrame(rows, "word binary, n long")
+    ranked = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert language_model.frequent_words(counts, 1000) == ranked
+    some = language_model.frequent_words(counts, 45)
+    assert 20 <= len(some) <= 45
+    assert some == ranked[: len(some)]
+    assert language_model.frequent_words(counts, 5) == []
+    assert language_model.frequent_words(counts.where("false"), 5) == []
