@@ -8,7 +8,7 @@ from cartwise.operators.profile import (
 )
 from cartwise.operators.ranking import range_splits, top_per_group, value_rank_counts
 from cartwise.operators.rollup import day_gaps, entity_rollup, month_parts, period_growth
-from cartwise.operators.shares import key_order, top_n, with_share
+from cartwise.operators.shares import key_order, top_n, with_share, with_share_of_few
 from cartwise.operators.stats import distribution, moments, with_moments, zscore
 from cartwise.operators.upsert import latest_per_key
 
@@ -27,6 +27,7 @@ __all__ = [
     "key_order",
     "top_n",
     "with_share",
+    "with_share_of_few",
     "distribution",
     "moments",
     "with_moments",

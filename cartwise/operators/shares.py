@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.numeric import pct_r
@@ -32,6 +32,15 @@ def with_share(
     )
 
 
+def with_share_of_few(df: DataFrame, measure: str, out: str, places: int = 2) -> DataFrame:
+    """with_share() for a frame of few rows, such as one per status or band.
+
+    The rows are totalled where they meet, so what they were counted from is read once.
+    """
+    total = F.sum(measure).over(Window.partitionBy(F.lit(0)))
+    return df.withColumn(out, pct_r(F.col(measure), total, places))
+
+
 def top_n(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """The first n rows in the given order, planned as one top-k operator."""
     return df.orderBy(*order).limit(n)

@@ -20,7 +20,7 @@ from cartwise.functions.bands import (
 from cartwise.functions.numeric import exact_sum, mean_r, pct_r, ratio_r, round_r
 from cartwise.functions.scopes import fulfilled
 from cartwise.operators.rollup import entity_rollup
-from cartwise.operators.shares import key_order, top_n, with_share
+from cartwise.operators.shares import key_order, top_n, with_share, with_share_of_few
 from cartwise.plans import _sql
 
 
@@ -31,7 +31,7 @@ def gender_distribution(users: DataFrame) -> DataFrame:
         .groupBy("gender")
         .agg(F.count(F.lit(1)).alias("customer_count"))
     )
-    return with_share(counts, "customer_count", "percentage").orderBy(
+    return with_share_of_few(counts, "customer_count", "percentage").orderBy(
         F.desc("customer_count"), F.asc("gender")
     )
 
@@ -152,7 +152,7 @@ def time_to_first_purchase(
         bands.append((BEFORE_SIGNUP, lambda c: c < 0))
     banded = days.withColumn("conversion_timeframe", band(F.col("d"), bands, NO_PURCHASE))
     counts = banded.groupBy("conversion_timeframe").agg(F.count(F.lit(1)).alias("num_users"))
-    return with_share(counts, "num_users", "percentage").orderBy(
+    return with_share_of_few(counts, "num_users", "percentage").orderBy(
         F.desc("num_users"), F.asc("conversion_timeframe")
     )
 

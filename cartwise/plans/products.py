@@ -16,7 +16,7 @@ from cartwise.functions.bands import RATING_BANDS, RATING_BANDS_CONTIGUOUS, band
 from cartwise.functions.numeric import exact_sum, int_div, pct_r, ratio_r, round_r
 from cartwise.functions.scopes import fulfilled, status_is
 from cartwise.operators.ranking import top_per_group
-from cartwise.operators.shares import key_order, top_n, with_share
+from cartwise.operators.shares import key_order, top_n, with_share_of_few
 from cartwise.plans import _sql
 
 
@@ -159,7 +159,7 @@ def top_product_category_mix(items: DataFrame, products: DataFrame, n: int = 10)
     counts = top_products(items, products, n).groupBy("category").agg(
         F.count(F.lit(1)).alias("num_products")
     )
-    return with_share(counts, "num_products", "pct").orderBy(
+    return with_share_of_few(counts, "num_products", "pct").orderBy(
         F.desc("num_products"), *key_order("category")
     )
 

@@ -9,7 +9,7 @@ from cartwise.functions.numeric import exact_sum, mean_r, pct_r, ratio_r, round_
 from cartwise.functions.scopes import fulfilled, status_is
 from cartwise.operators.ranking import top_per_group
 from cartwise.operators.rollup import month_parts, period_growth
-from cartwise.operators.shares import key_order, top_n, with_share
+from cartwise.operators.shares import key_order, top_n, with_share_of_few
 from cartwise.plans import _sql
 
 
@@ -79,7 +79,7 @@ def order_status_breakdown(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("order_count"),
         round_r(F.sum("total_amount"), 0).alias("total_value"),
     )
-    return with_share(per_status, "order_count", "pct_of_total").select(
+    return with_share_of_few(per_status, "order_count", "pct_of_total").select(
         "order_status", "order_count", "pct_of_total", "total_value"
     ).orderBy(F.desc("order_count"), F.col("order_status").asc_nulls_first())
 

@@ -34,3 +34,8 @@ def test_fact_windows_are_partitioned(sf001):
             spec = part.split("\n")[0]
             assert "windowspecdefinition(" in spec
             assert not spec.split("windowspecdefinition(")[1].startswith(("specifiedwindowframe", "order_date", "_idx ASC")), name
+
+
+@pytest.mark.parametrize("name, scans", [("order_status_breakdown", 1), ("gender_distribution", 1), ("time_to_first_purchase", 2)])
+def test_shares_of_few_groups_read_each_table_once(sf001, name, scans):
+    assert plan_of(jobs.ANALYSES[name](sf001)).count("ReadSchema: ") == scans
