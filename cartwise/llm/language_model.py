@@ -1,7 +1,7 @@
 """Log-likelihood of whole documents under a gated recurrent language model.
 
 The corpus is read three times. The first pass counts every word of the training
-documents. The second fits the recurrent network (gru.py) on a share of them: tasks train
+documents. The second fits the recurrent network (gru.py) on all of them: tasks train
 copies of the weights on their own documents and the copies are averaged. The third scores
 every document.
 
@@ -35,8 +35,6 @@ SYMBOLS = CLASSES * WIDTH
 REST = 64
 #: Words whose counts are sent to every task (some 30 MB there); the others are joined.
 HEAD = 200_000
-#: The network learns from this share of the training tokens, but from LEAST at least.
-SHARE, LEAST = 1 / 16, 4_000_000
 #: Tokens that one copy of the weights learns from before the copies are averaged.
 PER_COPY = 1_000_000
 #: Distinct words a counting task holds before it passes them on.
@@ -224,9 +222,7 @@ def score_documents(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text
     tokens = sum(n for n, _ in groups.values()) + ends
     types = sum(v for _, v in groups.values()) + (ends > 0)
     lexicon = spark.sparkContext.broadcast(Lexicon(head, groups, ends, tokens, types))
-    share = min(1.0, max(SHARE, LEAST / max(tokens, 1)))
-    part = F.pmod(F.xxhash64("doc_id", F.lit("share")), F.lit(1_000_000)) < int(share * 1_000_000)
-    weights = spark.sparkContext.broadcast(fit(training.where(part), lexicon, round(tokens * share)))
+    weights = spark.sparkContext.broadcast(fit(training, lexicon, tokens))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40

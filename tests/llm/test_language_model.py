@@ -100,3 +100,16 @@ def test_frequent_words_are_the_most_frequent_ones(spark):
     assert some == ranked[: len(some)]
     assert language_model.frequent_words(counts, 5) == []
     assert language_model.frequent_words(counts.where("false"), 5) == []
+
+
+def test_the_network_learns_from_every_training_document(spark, monkeypatch):
+    docs = spark.range(600).select(F.col("id").alias("doc_id"), F.repeat(F.lit("some words "), 5000).alias("text"))
+    given = []
+
+    def fit(docs, lexicon, tokens):
+        given.append((docs.count(), tokens))
+        return gru.new_weights(language_model.CLASSES, language_model.WIDTH, language_model.HIDDEN, lexicon.value.counts)
+
+    monkeypatch.setattr(language_model, "fit", fit)
+    language_model.score_documents(docs, learn=F.col("doc_id") >= 100)
+    assert given == [(500, 500 * 10_001)]
