@@ -30,7 +30,7 @@ HINTS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": "[+]"}
 #: Keys in known formats: cloud and code hosts, payment and chat services, hexadecimal keys of usual lengths.
 SECRET = r"^(?:AKIA[0-9A-Z]{16}|gh[opsu]_[A-Za-z0-9]{36}|[rs]k_live_[A-Za-z0-9]{24,}|xox[abp]-[0-9A-Za-z-]{20,}|[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})$"
 #: A label, a mark and a value.
-LABELLED = r"(?<![\p{L}\p{N}_-])(\p{L}[\p{L}\p{N}_-]{0,40}+)\s{0,3}+([:=#])\s{0,3}+[\"']?+([^\s\"'<>,;]{1,200})"
+LABELLED = r"(?<![\p{L}\p{N}_-])(\p{L}[\p{L}\p{N}_-]{0,40}+)\s{0,3}+([:=#])\s{0,3}+[\"']?+([^\s\"'<>,;]++)"
 #: Turns of scoring; the trust a pattern needs; what it is short of trust by, in values.
 TURNS, TRUSTED, DOUBT = 3, 0.75, 1.0
 

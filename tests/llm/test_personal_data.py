@@ -54,5 +54,12 @@ def test_masking_leaves_nothing_to_find_and_clean_text_alone(spark):
     assert out[5].text == "é😀 [email] [phone]"
 
 
+def test_long_values_are_found_and_masked_whole(spark):
+    # A made-up session token.
+    token = "Zx9-" * 500
+    texts = [*KEYS, f"api_key = {token} end"]
+    assert personal_data.mask(docs(spark, texts)).where("doc_id = 8").first().text == "api_key = [secret] end"
+
+
 def test_empty_table(spark):
     assert personal_data.find(docs(spark, ["x"]).where("false")).count() == 0
