@@ -4,8 +4,8 @@ E-mail addresses, IP addresses, card and phone numbers are found by their format
 well-known formats, are the seeds of a search for identifiers of other forms: what stands
 before a value, as in `token = "..."`, is a lexical pattern. Patterns and values form a graph.
 A pattern is trusted as far as its values are, and a value as far as the
-patterns before it, in turns that start from the seeds; values after trusted
-patterns are reported. All of it is Spark expressions, joins and aggregates.
+patterns before it, in turns that start from the seeds and end when no more patterns gain
+trust; values after trusted patterns are reported. All of it is Spark expressions, joins and aggregates.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ HINTS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": "[+]"}
 SECRET = r"^(?:AKIA[0-9A-Z]{16}|gh[opsu]_[A-Za-z0-9]{36}|[rs]k_live_[A-Za-z0-9]{24,}|xox[abp]-[0-9A-Za-z-]{20,}|[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})$"
 #: A label, a mark and a value.
 LABELLED = r"(?<![\p{L}\p{N}_-])(\p{L}[\p{L}\p{N}_-]{0,40}+)\s{0,3}+([:=#])\s{0,3}+[\"']?+([^\s\"'<>,;]++)"
-#: Turns of scoring; the trust a pattern needs; what it is short of trust by, in values.
-TURNS, TRUSTED, DOUBT = 3, 0.75, 1.0
+#: The trust a pattern needs; what it is short of trust by, in values.
+TRUSTED, DOUBT = 0.75, 1.0
 
 #: Columns that are there only while texts meet what was found in them.
 KEY, FOUND = "key of the text", "found in the text"
@@ -123,20 +123,24 @@ def trusted_patterns(values: DataFrame) -> DataFrame:
     """(pattern, kind, trust) of the patterns in values (pattern, value) that stand before personal data.
 
     Trust is the summed trust in a pattern's distinct values over their number and DOUBT. Values
-    without a digit, such as words after a colon, are never trusted but count.
+    without a digit, such as words after a colon, are never trusted but count. A value that is no seed
+    has the kind of the most trusted pattern before it. Patterns keep the trust they were accepted with,
+    so a turn that accepts none changes nothing, and is the last.
     """
-    edges = checkpoint(values.select("pattern", "value").distinct().withColumn("kind", _seed_kind(F.col("value"))))
-    scored = edges.withColumn("trust", F.col("kind").isNotNull().cast("double"))
-    for turn in range(TURNS):
-        patterns = scored.groupBy("pattern").agg((F.sum("trust") / (F.count("*") + DOUBT)).alias("of_pattern"), F.mode("kind", True).alias("of_seeds"))
-        if turn == TURNS - 1:
-            break
+    edges = checkpoint(values.select("pattern", "value").distinct().withColumn("seed", _seed_kind(F.col("value"))))
+    trusted, scored = None, edges.select("pattern", F.col("seed").alias("kind"), F.col("seed").isNotNull().cast("double").alias("trust"))
+    while True:
+        patterns = scored.groupBy("pattern").agg(F.mode("kind", True).alias("kind"), (F.sum("trust") / (F.count("*") + DOUBT)).alias("trust")).where(F.col("trust") >= TRUSTED)
+        new = checkpoint(patterns if trusted is None else patterns.join(trusted, "pattern", "left_anti"))
+        if new.isEmpty():
+            return new if trusted is None else trusted
+        trusted = new if trusted is None else checkpoint(trusted.unionByName(new))
         # A value is doubted only if all patterns before it are.
-        doubt = F.least(F.lit(1.0), F.greatest(F.lit(1e-6), 1 - F.col("of_pattern")))
-        likely = F.when(F.col("value").rlike("[0-9]"), 1 - F.exp(F.sum(F.log(doubt)))).otherwise(0.0)
-        by_value = edges.join(patterns.where(F.col("of_pattern") >= TRUSTED), "pattern").groupBy("value").agg(likely.alias("by_patterns"))
-        scored = edges.join(by_value, "value", "left").withColumn("trust", F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.coalesce("by_patterns", F.lit(0.0))))
-    return checkpoint(patterns.where((F.col("of_pattern") >= TRUSTED) & F.col("of_seeds").isNotNull()).select("pattern", F.col("of_seeds").alias("kind"), F.col("of_pattern").alias("trust")))
+        doubt = F.greatest(F.lit(1e-6), 1 - F.col("trust"))
+        by_value = edges.where(F.col("seed").isNull() & F.col("value").rlike("[0-9]")).join(trusted, "pattern").groupBy("value").agg(
+            F.max(F.struct("trust", "kind"))["kind"].alias("kind"), (1 - F.exp(F.sum(F.log(doubt)))).alias("trust"))
+        scored = edges.join(by_value, "value", "left").select(
+            "pattern", F.coalesce("seed", "kind").alias("kind"), F.when(F.col("seed").isNotNull(), 1.0).otherwise(F.coalesce("trust", F.lit(0.0))).alias("trust"))
 
 
 def _with_found(docs: DataFrame, contexts: Contexts, text: str) -> DataFrame:

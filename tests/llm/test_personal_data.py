@@ -61,5 +61,13 @@ def test_long_values_are_found_and_masked_whole(spark):
     assert personal_data.mask(docs(spark, texts)).where("doc_id = 8").first().text == "api_key = [secret] end"
 
 
+def test_trust_passes_along_chains_of_patterns(spark):
+    # Made-up keys. Both labels of a level stand before the values of their own and of the level above; only the first has known keys.
+    levels = [[f"{(1 << 150) + k:040x}" for k in range(2000)], *([f"Q{level}-{k:04d}-zz" for k in range(n)] for level, n in enumerate((360, 60, 10, 0)))]
+    rows = [(f"{name}{k}=", value) for k in range(4) for name in "ab" for value in levels[k] + levels[k + 1]]
+    found = personal_data.trusted_patterns(spark.createDataFrame(rows, "pattern string, value string")).collect()
+    assert sorted((r.pattern, r.kind) for r in found) == [(f"{name}{k}=", "secret") for name in "ab" for k in range(4)]
+
+
 def test_empty_table(spark):
     assert personal_data.find(docs(spark, ["x"]).where("false")).count() == 0
