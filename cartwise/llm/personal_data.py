@@ -28,7 +28,9 @@ FORMATS = {
 #: A text without these holds no match.
 HINTS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": "[+]"}
 #: Keys in known formats: cloud and code hosts, payment and chat services, hexadecimal keys of usual lengths.
-SECRET = r"^(?:AKIA[0-9A-Z]{16}|gh[opsu]_[A-Za-z0-9]{36}|[rs]k_live_[A-Za-z0-9]{24,}|xox[abp]-[0-9A-Za-z-]{20,}|[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})$"
+KEYS = r"(?:AKIA[0-9A-Z]{16}|gh[opsu]_[A-Za-z0-9]{36}|[rs]k_live_[A-Za-z0-9]{24,}+|xox[abp]-[0-9A-Za-z-]{20,}+|[0-9a-f]{64}|[0-9a-f]{40}|[0-9a-f]{32})"
+#: One of them wherever it stands, but not as a part of a longer word or before the @ of an address.
+SECRET = rf"(?<![A-Za-z0-9_]){KEYS}(?![A-Za-z0-9_@])"
 #: A label, a mark and a value.
 LABELLED = r"(?<![\p{L}\p{N}_-])(\p{L}[\p{L}\p{N}_-]{0,40}+)\s{0,3}+([:=#])\s{0,3}+[\"']?+([^\s\"'<>,;]++)"
 #: The trust a pattern needs; what it is short of trust by, in values.
@@ -89,6 +91,12 @@ def by_format(text: Column, kind: str) -> Column:
     return F.when(text.rlike(HINTS[kind]), named).otherwise(F.expr(f"cast(array() as {SPAN})"))
 
 
+def _secrets(text: Column) -> Column:
+    """SPAN of all keys in known formats, in order."""
+    spans = F.transform(_placed(_cut(text, SECRET)), lambda s: F.struct(F.lit("secret").alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    return F.when(text.rlike(SECRET), spans).otherwise(F.expr(f"cast(array() as {SPAN})"))
+
+
 def _labelled(docs: DataFrame, text: str) -> DataFrame:
     """(KEY, number, pattern, value, start, end) of every labelled value; equal texts count once."""
     texts = docs.where(F.col(text).rlike(LABELLED)).select(F.sha2(text, 256).alias(KEY), F.posexplode(_placed(_cut(F.col(text), LABELLED))).alias("number", "span"))
@@ -99,7 +107,7 @@ def _labelled(docs: DataFrame, text: str) -> DataFrame:
 
 
 def _seed_kind(value: Column) -> Column:
-    kind = F.when(value.rlike(SECRET), "secret")
+    kind = F.when(value.rlike(f"^{KEYS}$"), "secret")
     for name, pattern in FORMATS.items():
         kind = kind.when(value.rlike(f"^{pattern}$"), F.when(_valid(name, value), name))
     return kind
@@ -156,20 +164,21 @@ def find(docs: DataFrame, text: str = "text") -> DataFrame:
     """(all columns but the text, by_format, by_context), both SPAN, in characters, of each row of docs.
 
     Null and empty texts hold nothing; repeated rows get equal spans. by_format is ordered by kind
-    and start, and by_context holds no span that by_format has. Columns named by_format
+    and start, and by_context, which also has the keys in known formats, holds no span that by_format has. Columns named by_format
     or by_context are replaced.
     """
     docs = docs.drop("by_format", "by_context").withColumn(text, F.coalesce(text, F.lit("")))
     formats = F.concat(*(by_format(F.col(text), kind) for kind in FORMATS))
     spans = F.transform(F.coalesce(F.col(f"`{FOUND}`"), F.expr("cast(array() as array<struct<kind:string,start:int,end:int,number:int>>)")), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     out = _with_found(docs, Contexts(docs, text), text).withColumn("by_format", formats)
-    return out.withColumn("by_context", F.array_except(spans, "by_format")).drop(text, FOUND)
+    both = lambda found: F.concat(found, F.filter(_secrets(F.col(text)), lambda s: ~F.exists(found, lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"]))))
+    return out.withColumn("by_context", F.array_except(_once(spans, both), "by_format")).drop(text, FOUND)
 
 
 def mask(docs: DataFrame, text: str = "text") -> DataFrame:
     """docs with personal data replaced by its kind in brackets, such as [email]. A null text stays null.
 
-    Values found by context go first, then each format in turn, in what the others left.
+    Values found by context go first, then keys in known formats, then each other format in turn, in what the others left.
     """
     given = docs.columns
     out = _with_found(docs, Contexts(docs, text), text)
@@ -186,6 +195,8 @@ def mask(docs: DataFrame, text: str = "text") -> DataFrame:
         return F.concat(F.array_join(F.transform(swap(cuts), lambda c: F.concat(c["before"], c["match"])), ""), rest)
 
     out = out.withColumn(text, F.when(F.col(f"`{FOUND}`").isNull(), F.col(text)).otherwise(joined(F.col(text), LABELLED, by_context)))
+    hidden = lambda cuts: F.transform(cuts, lambda c: F.struct(c["before"].alias("before"), F.lit("[secret]").alias("match")))
+    out = out.withColumn(text, F.when(F.col(text).rlike(SECRET), joined(F.col(text), SECRET, hidden)).otherwise(F.col(text)))
     for kind, pattern in FORMATS.items():
         swap = lambda cuts, kind=kind: F.transform(cuts, lambda c: F.struct(c["before"].alias("before"), F.when(_valid(kind, c["match"]), f"[{kind}]").otherwise(c["match"]).alias("match")))
         out = out.withColumn(text, F.when(F.col(text).rlike(HINTS[kind]), joined(F.col(text), pattern, swap)).otherwise(F.col(text)))

@@ -69,5 +69,14 @@ def test_trust_passes_along_chains_of_patterns(spark):
     assert sorted((r.pattern, r.kind) for r in found) == [(f"{name}{k}=", "secret") for name in "ab" for k in range(4)]
 
 
+def test_known_keys_are_found_in_sentences(spark):
+    # Made-up keys.
+    keys = ["AKIA" + "0" * 16, "ghp_" + "a1B2" * 9]
+    texts = [f"Note that my key is {key}." for key in keys]
+    rows = {r.doc_id: [(s.kind, texts[r.doc_id][s.start : s.end]) for s in r.by_context] for r in personal_data.find(docs(spark, texts)).collect()}
+    assert rows == {k: [("secret", key)] for k, key in enumerate(keys)}
+    assert {r.text for r in personal_data.mask(docs(spark, texts)).collect()} == {"Note that my key is [secret]."}
+
+
 def test_empty_table(spark):
     assert personal_data.find(docs(spark, ["x"]).where("false")).count() == 0
