@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from cartwise.llm import (
     decontamination,
+    infilling,
     language_id,
     language_model,
     licences,
     personal_data,
     quality_rules,
+    rule_ensemble,
     sentence_pieces,
     shards,
     simhash,
     warc,
+    whitening,
 )
 from cartwise.llm.batches import checkpoint, read_table
 
@@ -128,3 +131,45 @@ def document_personal_data(spark: SparkSession, path: str) -> DataFrame:
         "doc_id", *(number(k).cast("long").alias(f"n_{k}") for k in personal_data.FORMATS),
         F.sha2(written(F.col("by_format")).cast("binary"), 256).alias("base_sha256"), written(ordered).alias("spans"),
     )
+
+
+def embedding_components(spark: SparkSession, path: str, components: int = 8) -> DataFrame:
+    """Every embedding along the components of greatest variance, scaled to variance one.
+
+    Entries are taken in steps of 1/1024, as whole numbers, so that sums are exact whatever their
+    order. Embeddings without a vector, or with entries that are no finite numbers, are left out.
+    """
+    table = read_table(spark, path, "embeddings")
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    vectors = table.where(whitening.usable(F.col("embedding"))).select("vec_id", steps.alias("steps"))
+    model = whitening.fit(vectors, "steps", components)
+    whitened = whitening.whiten(vectors, "steps", model)
+    # n times the distance from the mean is a whole number; squares of it outgrow a long before they outgrow a decimal.
+    apart = lambda x, total: x.cast("decimal(38,0)") * model.n - total.cast("decimal(38,0)")
+    squares = F.transform(F.zip_with("steps", F.lit(model.sums).cast("array<bigint>"), apart), lambda d: (d * d).cast("decimal(38,0)"))
+    deviation = F.aggregate(squares, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d).cast("decimal(38,0)"))
+    shares = F.lit([float(v / model.total_variance) for v in model.variances]).cast("array<double>")
+    return whitened.select("vec_id", deviation.try_cast("bigint").alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("place")).alias("explained"), F.lit(whitening.identity_error(whitened, "whitened", model)).alias("identity_error"),
+    )
+
+
+def infilling_texts(spark: SparkSession, path: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with digests of the result and of the text restored from it."""
+    docs = infilling.rearrange(read_table(spark, path, "documents").select("doc_id", "text"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return docs.select(
+        "doc_id", F.col("fim_tokens").alias("n"), F.col("fim_form").alias("form"), F.col("fim_prefix_chars").alias("prefix_chars"),
+        F.col("fim_middle_chars").alias("middle_chars"), digest(F.col("fim_text")).alias("output_sha256"),
+        digest(infilling.restore(F.col("fim_text"), F.col("fim_form"))).alias("restored_sha256"),
+    )
+
+
+def document_quality_scores(spark: SparkSession, path: str) -> DataFrame:
+    """How likely every document is good, by rules learnt from labelled ones; one in three is held out of learning."""
+    counted = checkpoint(quality_rules.statistics(read_table(spark, path, "documents").select("doc_id", "text")).drop("text"))
+    held = _fold(3) == 1
+    ensemble = rule_ensemble.learn(counted.where(~held), read_table(spark, path, "labels"))
+    score = rule_ensemble.score(ensemble)
+    return counted.select("doc_id", held.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
