@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,10 +146,14 @@ def embedding_components(spark: SparkSession, path: str, components: int = 8) ->
     vectors = table.where(whitening.usable(F.col("embedding"))).select("vec_id", steps.alias("steps"))
     model = whitening.fit(vectors, "steps", components)
     whitened = whitening.whiten(vectors, "steps", model)
-    # n times the distance from the mean is a whole number; squares of it outgrow a long before they outgrow a decimal.
-    apart = lambda x, total: x.cast("decimal(38,0)") * model.n - total.cast("decimal(38,0)")
-    squares = F.transform(F.zip_with("steps", F.lit(model.sums).cast("array<bigint>"), apart), lambda d: (d * d).cast("decimal(38,0)"))
-    deviation = F.aggregate(squares, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d).cast("decimal(38,0)"))
+    # With the mean as a whole part and r / n, n * x - sum is n * y - r. So sums of small whole
+    # numbers come first, and only three large ones are left for each vector.
+    whole, rest = ([part(s, model.n) for s in model.sums] for part in (operator.floordiv, operator.mod))
+    y = F.zip_with("steps", F.lit(whole).cast("array<bigint>"), lambda x, w: x - w)
+    added = lambda terms: F.aggregate(terms, F.lit(0).cast("bigint"), lambda total, term: total + term).cast("decimal(38,0)")
+    squares, mixed = added(F.transform(y, lambda v: v * v)), added(F.zip_with(y, F.lit(rest).cast("array<bigint>"), lambda v, r: v * r))
+    n = F.lit(model.n).cast("decimal(19,0)")
+    deviation = n * (n * squares - 2 * mixed) + F.lit(sum(r * r for r in rest)).cast("decimal(38,0)")
     shares = F.lit([float(v / model.total_variance) for v in model.variances]).cast("array<double>")
     return whitened.select("vec_id", deviation.try_cast("bigint").alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
