@@ -16,7 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.plans import (
     approx,
+    baskets,
+    campaigns,
     customers,
+    dashboard,
+    forecasts,
     fulfilment,
     integrity,
     maintenance,
@@ -25,6 +29,7 @@ from cartwise.plans import (
     quality,
     retention,
     sales,
+    spellings,
 )
 from cartwise.sources.loaders import ShopTables, load_shop_tables, table_path
 from cartwise.sources.locations import job_checkpoint, job_dir
@@ -252,6 +257,55 @@ def basket_size_monthly(spark: SparkSession, path: str) -> DataFrame:
     return fulfilment.basket_size_monthly(t.items, t.orders)
 
 
+def daily_order_backlog(spark: SparkSession, path: str) -> DataFrame:
+    """fulfilment.daily_order_backlog over the status change feed below path."""
+    return fulfilment.daily_order_backlog(_tables(spark, path).changes)
+
+
+def frequently_bought_together(spark: SparkSession, path: str) -> DataFrame:
+    """baskets.frequently_bought_together over the order lines, orders and products below path."""
+    t = _tables(spark, path)
+    return baskets.frequently_bought_together(t.items, t.orders, t.products)
+
+
+def product_recommendations(spark: SparkSession, path: str) -> DataFrame:
+    """baskets.product_recommendations over the shop tables below path."""
+    t = _tables(spark, path)
+    return baskets.product_recommendations(t.users, t.orders, t.items, t.products)
+
+
+def sales_cube(spark: SparkSession, path: str) -> DataFrame:
+    """dashboard.sales_cube over the users and orders below path."""
+    t = _tables(spark, path)
+    return dashboard.sales_cube(t.users, t.orders)
+
+
+def campaign_audience(spark: SparkSession, path: str) -> DataFrame:
+    """campaigns.campaign_audience over the users and orders below path."""
+    t = _tables(spark, path)
+    return campaigns.campaign_audience(t.users, t.orders)
+
+
+def customer_value_forecast(spark: SparkSession, path: str) -> DataFrame:
+    """forecasts.customer_value_forecast over the users and orders below path."""
+    t = _tables(spark, path)
+    return forecasts.customer_value_forecast(t.users, t.orders)
+
+
+def sales_fact_table(spark: SparkSession, path: str) -> DataFrame:
+    """Write the wide table of all order lines below path, by month, and read it back."""
+    t = _tables(spark, path)
+    facts = dashboard.sales_facts(t.items, t.orders, t.users, t.products)
+    return dashboard.write_sales_facts(facts, f"{job_dir(spark, 'sales_fact_table', path)}/sales")
+
+
+def standardize_text_values(spark: SparkSession, path: str) -> DataFrame:
+    """Write the tables below path with one spelling per value, and return the spellings that changed."""
+    return spellings.write_standard_tables(
+        spark, _named(_tables(spark, path)), job_dir(spark, "standardize_text_values", path)
+    )
+
+
 def data_quality_report(spark: SparkSession, path: str) -> DataFrame:
     """Profile every column of the five shop tables and write it as a table."""
     report = integrity.data_quality_report(_named(_tables(spark, path)))

@@ -119,6 +119,40 @@ def basket_size_monthly(items: DataFrame, orders: DataFrame) -> DataFrame:
     ).orderBy("year", "month")
 
 
+def daily_order_backlog(changes: DataFrame) -> DataFrame:
+    """Orders in each status at the end of every day with events.
+
+    An order is counted only where it changes: it enters the status of its last event of a day and
+    leaves the one before. Running sums over these steps give the standing of each day, so no row per
+    order and day is made. A redelivered event is its order's latest as often as the first copy was, and
+    changes nothing.
+    """
+    last = changes.groupBy("order_id", F.to_date("changed_at").alias("day")).agg(
+        F.max(F.struct("changed_at", "change_id", "new_status"))["new_status"].alias("status")
+    )
+    before = F.lag("status").over(Window.partitionBy("order_id").orderBy("day"))
+    steps = F.array(
+        F.struct(F.col("status").alias("status"), F.lit(1).alias("step")),
+        F.struct(F.col("_before").alias("status"), F.lit(-1).alias("step")),
+    )
+    moves = last.withColumn("_before", before).select("day", F.explode(steps).alias("s")).select("day", "s.*")
+    per_day = moves.where(F.col("status").isNotNull()).groupBy("day", "status").agg(F.sum("step").alias("step"))
+    own = Window.partitionBy("status").orderBy("day")
+    standing = per_day.select(
+        "status",
+        "day",
+        F.sum("step").over(own).alias("orders"),
+        # Each standing lasts until the status moves again, the last one until the last day of all.
+        F.coalesce(F.date_sub(F.lead("day").over(own), 1), F.max("day").over(Window.partitionBy(F.lit(0)))).alias("_until"),
+    ).where(F.col("orders") > 0)
+    days = per_day.select("day").distinct()
+    return (
+        standing.select(F.explode(F.sequence("day", "_until")).alias("day"), "status", "orders")
+        .join(days, "day", "left_semi")
+        .orderBy("day", "status")
+    )
+
+
 STATUS_TRANSITION_COUNTS_SQL = """
 WITH e AS (SELECT DISTINCT ON (change_id) order_id, change_id, changed_at, lower(trim(new_status)) AS status
            FROM order_status_changes),
@@ -159,3 +193,10 @@ SELECT year, month, count(*) AS orders, CAST(sum(lines) AS BIGINT) AS lines, CAS
        CAST((2 * sum(products) * 100 + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS avg_products_per_order
 FROM j GROUP BY 1, 2
 """
+
+DAILY_ORDER_BACKLOG_SQL = """
+WITH d AS (SELECT DISTINCT CAST(changed_at AS DATE) AS day FROM order_status_changes),
+s AS (SELECT d.day, e.order_id, arg_max(e.new_status, (e.changed_at, e.change_id)) AS status
+      FROM d JOIN order_status_changes e ON CAST(e.changed_at AS DATE) <= d.day GROUP BY ALL)
+SELECT day, status, count(*) AS orders FROM s GROUP BY ALL
+"""

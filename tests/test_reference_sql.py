@@ -5,7 +5,17 @@ import os
 import pytest
 
 from cartwise import jobs
-from cartwise.plans import customers, fulfilment, integrity, maintenance, models, retention
+from cartwise.plans import (
+    baskets,
+    campaigns,
+    customers,
+    dashboard,
+    fulfilment,
+    integrity,
+    maintenance,
+    models,
+    retention,
+)
 from helpers import data_dir, duck, duck_rows, rows_of
 
 NAMED = {
@@ -45,6 +55,30 @@ NAMED = {
         lambda t: fulfilment.basket_size_monthly(t.items, t.orders),
         fulfilment.BASKET_SIZE_MONTHLY_SQL,
     ),
+    "daily_order_backlog": (
+        lambda t: fulfilment.daily_order_backlog(t.changes),
+        fulfilment.DAILY_ORDER_BACKLOG_SQL,
+    ),
+    "frequently_bought_together": (
+        lambda t: baskets.frequently_bought_together(t.items, t.orders, t.products),
+        baskets.FREQUENTLY_BOUGHT_TOGETHER_SQL,
+    ),
+    "product_recommendations": (
+        lambda t: baskets.product_recommendations(t.users, t.orders, t.items, t.products),
+        baskets.PRODUCT_RECOMMENDATIONS_SQL,
+    ),
+    "sales_cube": (
+        lambda t: dashboard.sales_cube(t.users, t.orders),
+        dashboard.SALES_CUBE_SQL,
+    ),
+    "sales_facts": (
+        lambda t: dashboard.sales_facts(t.items, t.orders, t.users, t.products),
+        dashboard.SALES_FACT_TABLE_SQL,
+    ),
+    "campaign_audience": (
+        lambda t: campaigns.campaign_audience(t.users, t.orders),
+        campaigns.CAMPAIGN_AUDIENCE_SQL,
+    ),
     "order_status_upsert": (
         lambda t: maintenance.order_status_upsert(t.orders, t.changes),
         maintenance.ORDER_STATUS_UPSERT_SQL,
