@@ -433,3 +433,13 @@ def streaming_order_alerts(spark: SparkSession, path: str) -> DataFrame:
         spark, source, table, job_checkpoint(spark, "streaming_order_alerts", path)
     )
     return streaming.order_alerts_table(spark, table)
+
+
+def streaming_order_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the status feed below path into the table of sessions per order."""
+    source = table_path(path, "order_status_changes")
+    table = job_dir(spark, "streaming_order_sessions", path)
+    streaming.run_order_sessions(
+        spark, source, table, job_checkpoint(spark, "streaming_order_sessions", path)
+    )
+    return streaming.order_sessions_table(spark, table)

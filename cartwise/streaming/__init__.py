@@ -18,6 +18,7 @@ from cartwise.streaming.orders import (
     run_monthly_revenue,
     run_order_alerts,
 )
+from cartwise.streaming.sessions import order_sessions_table, run_order_sessions
 from cartwise.streaming.source import read_stream
 
 __all__ = [
@@ -27,7 +28,9 @@ __all__ = [
     "run_order_status",
     "monthly_revenue_table",
     "order_alerts_table",
+    "order_sessions_table",
     "run_monthly_revenue",
     "run_order_alerts",
+    "run_order_sessions",
     "read_stream",
 ]

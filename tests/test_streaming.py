@@ -1,5 +1,6 @@
 """Streaming jobs: results after several micro-batches and restarts equal the batch definitions."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -8,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from cartwise import streaming
-from cartwise.streaming import feed, orders
+from cartwise.streaming import feed, orders, sessions
 
+from cartwise.sources.schemas import STATUS_CHANGES_SCHEMA
 from helpers import data_dir, duck, duck_rows, rows_of
 
 
@@ -104,3 +106,43 @@ def test_order_alerts_never_repeat(spark, work):
     con = duck(os.path.join(data_dir(), "sf0.01"))
     got = streaming.order_alerts_table(spark, table)
     assert rows_of(got) == duck_rows(con, orders.STREAMING_ORDER_ALERTS_SQL)
+
+
+@pytest.mark.parametrize("files", [1, 2, 7])
+def test_order_sessions_are_the_same_in_any_batches(spark, work, files):
+    paths, inbox = _feed_files(work, parts=7)
+    table, cp = os.path.join(work, "sessions"), os.path.join(work, "cp")
+    for upto in (3, 7, 7):
+        arrive(paths, inbox, upto)
+        streaming.run_order_sessions(spark, inbox, table, cp, max_files_per_trigger=files)
+    con = duck(os.path.join(data_dir(), "sf0.01"))
+    got = streaming.order_sessions_table(spark, table)
+    assert got.columns == con.sql(sessions.STREAMING_ORDER_SESSIONS_SQL).columns
+    assert rows_of(got) == duck_rows(con, sessions.STREAMING_ORDER_SESSIONS_SQL)
+    # Only events of the last weeks are still held.
+    held = spark.read.option("recursiveFileLookup", True).parquet(f"{table}/open").where("after_batch > 0 and order_id is not null")
+    assert files == 7 or held.count() < 0.2 * con.sql("SELECT count(*) FROM order_status_changes").fetchall()[0][0]
+
+
+def test_late_events_join_sessions_and_copies_of_closed_ones_are_dropped(spark, work):
+    day = lambda d, h=0: dt.datetime(2024, 5, 1) + dt.timedelta(days=d, hours=h)
+    batches = [
+        [(1, 5, "processing", day(0), day(0)), (2, 5, "completed", day(2), day(2)), (3, 6, "processing", day(0), day(0)), (4, 6, "shipped", day(1), day(2))],
+        # Fills the pause of order 5; the other event comes too late to count.
+        [(5, 5, "shipped", day(1), day(13)), (6, 6, "lost", day(0, 5), day(14, 6))],
+        [(7, 7, "processing", day(40), day(40))],
+        [(3, 6, "processing", day(0), day(0)), (8, 7, "shipped", day(41, 1), day(41, 1))],
+        [],
+    ]
+    inbox, table, cp = (os.path.join(work, d) for d in ("inbox", "table", "cp"))
+    seen = []
+    for k, rows in enumerate(batches):
+        spark.createDataFrame(rows, STATUS_CHANGES_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+        streaming.run_order_sessions(spark, inbox, table, cp)
+        seen.append(sorted(map(tuple, streaming.order_sessions_table(spark, table).collect())))
+    first = (6, day(0), day(1), 2, "processing", "shipped")
+    assert seen[0] == [(5, day(0), day(0), 1, "processing", "processing"), (5, day(2), day(2), 1, "completed", "completed"), first]
+    joined = (5, day(0), day(2), 3, "processing", "completed")
+    assert seen[1] == [joined, first]
+    assert seen[2] == [joined, first, (7, day(40), day(40), 1, "processing", "processing")]
+    assert seen[3] == seen[4] == [*seen[2], (7, day(41, 1), day(41, 1), 1, "shipped", "shipped")]
