@@ -2,6 +2,7 @@
 
 from cartwise.functions.numeric import (
     exact_sum,
+    count_mean,
     int_div,
     mean_r,
     pct_r,
@@ -26,6 +27,7 @@ from cartwise.functions.bands import (
 
 __all__ = [
     "exact_sum",
+    "count_mean",
     "int_div",
     "mean_r",
     "pct_r",

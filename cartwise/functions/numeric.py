@@ -52,3 +52,8 @@ def int_div(num, den) -> Column:
     d = (F.col(den) if isinstance(den, str) else den).cast("bigint")
     whole = (n - n % d).cast("decimal(38,0)") / d.cast("decimal(38,0)")
     return F.when(d != 0, whole.cast("bigint"))
+
+
+def count_mean(num, den, integer_avg: bool = True) -> Column:
+    """Mean of counts: truncated as a mean of integers is, or rounded to two places."""
+    return int_div(num, den) if integer_avg else ratio_r(num, den)

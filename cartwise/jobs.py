@@ -15,17 +15,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.plans import (
+    accounting,
     approx,
     baskets,
     campaigns,
     customers,
     dashboard,
+    first_orders,
     forecasts,
     fulfilment,
     integrity,
     maintenance,
     models,
     products,
+    publishing,
     quality,
     retention,
     sales,
@@ -292,6 +295,38 @@ def customer_value_forecast(spark: SparkSession, path: str) -> DataFrame:
     return forecasts.customer_value_forecast(t.users, t.orders)
 
 
+def product_demand_forecast(spark: SparkSession, path: str) -> DataFrame:
+    """forecasts.product_demand_forecast over the products, orders and order lines below path."""
+    t = _tables(spark, path)
+    return forecasts.product_demand_forecast(t.products, t.orders, t.items)
+
+
+def month_close_restatement(spark: SparkSession, path: str) -> DataFrame:
+    """accounting.month_close_restatement over the orders and the status change feed below path."""
+    t = _tables(spark, path)
+    return accounting.month_close_restatement(t.orders, t.changes)
+
+
+def allocated_product_revenue(spark: SparkSession, path: str) -> DataFrame:
+    """accounting.allocated_product_revenue over the orders and order lines below path."""
+    t = _tables(spark, path)
+    return accounting.allocated_product_revenue(t.orders, t.items)
+
+
+def repeat_purchase_drivers(spark: SparkSession, path: str) -> DataFrame:
+    """first_orders.repeat_purchase_drivers over the orders, order lines and products below path."""
+    t = _tables(spark, path)
+    return first_orders.repeat_purchase_drivers(t.orders, t.items, t.products)
+
+
+def anonymous_customer_table(spark: SparkSession, path: str) -> DataFrame:
+    """Write the anonymous customer table for the users and orders below path, and read it back."""
+    t = _tables(spark, path)
+    target = f"{job_dir(spark, 'anonymous_customer_table', path)}/customers"
+    maintenance.write_table(publishing.anonymous_customer_table(t.users, t.orders), target)
+    return spark.read.parquet(target)
+
+
 def sales_fact_table(spark: SparkSession, path: str) -> DataFrame:
     """Write the wide table of all order lines below path, by month, and read it back."""
     t = _tables(spark, path)

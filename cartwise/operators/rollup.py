@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.functions.numeric import exact_sum, mean_r
+
 
 def entity_rollup(
     entities: DataFrame,
@@ -30,6 +32,20 @@ def entity_rollup(
     return joined
 
 
+def group_metrics(
+    df: DataFrame, by: Sequence[Column | str], amount: str, distinct_key: str | None = None
+) -> DataFrame:
+    """Rows, exact total and rounded mean of an amount for each group; without by, of the whole table in one row.
+
+    total and mean leave NULL amounts out and are NULL when there is no other. With distinct_key, keys counts
+    its distinct non-NULL values.
+    """
+    keys = [F.count_distinct(distinct_key).alias("keys")] if distinct_key else []
+    return df.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("rows"), *keys, exact_sum(amount).alias("total"), mean_r(amount).alias("mean")
+    )
+
+
 def month_parts(ts: str) -> list[Column]:
     """Calendar year and month of a timestamp column."""
     return [F.year(ts).alias("year"), F.month(ts).alias("month")]

@@ -87,3 +87,48 @@ def customer_value_forecast(users: DataFrame, orders: DataFrame, horizon_days: i
         return now.select("user_id", F.lit(0.0).alias("predicted_spend"), F.col("spend").alias("actual_spend"))
     forest = RandomForestRegressor(numTrees=50, maxDepth=6, minInstancesPerNode=20, seed=seed).fit(past)
     return forest.transform(now).select("user_id", F.col("prediction").alias("predicted_spend"), F.col("spend").alias("actual_spend"))
+
+
+def product_demand_forecast(
+    products: DataFrame, orders: DataFrame, items: DataFrame, horizon_days: int = 30, periods: int = 6
+) -> DataFrame:
+    """Units of each product in the last horizon, as they would have been predicted, and in the next one.
+
+    A single month says little about a product that sells a few units, so its share of sales comes from several months.
+    How much sells in all comes from the latest two, which follow the trend. The backtest uses no order dated
+    after its cutoff; the forecast is the same rule one horizon later.
+    """
+    as_of = orders.agg(F.to_date(F.max("order_date")).alias("_as_of"))
+    sold = orders.where(fulfilled() & F.col("order_date").isNotNull()).crossJoin(F.broadcast(as_of)).select(
+        "order_id", F.floor(F.datediff("_as_of", F.to_date("order_date")) / horizon_days).cast("int").alias("_ago")
+    )
+    units = items.join(sold.where(F.col("_ago") <= periods), "order_id").groupBy("product_id", "_ago").agg(
+        F.sum("quantity").cast("bigint").alias("_units")
+    )
+    within = lambda first, last: F.coalesce(F.sum(F.when(F.col("_ago").between(first, last), F.col("_units"))), F.lit(0))
+    recent = 2
+
+    def windows() -> list[Column]:
+        return [
+            within(0, 0).alias("actual_units"),
+            within(1, periods).alias("_before"),
+            within(1, recent).alias("_latest_before"),
+            within(0, periods - 1).alias("_now"),
+            within(0, recent - 1).alias("_latest_now"),
+        ]
+
+    per_product = units.groupBy("product_id").agg(*windows())
+    totals = units.agg(*[w.alias(f"_all_{i}") for i, w in enumerate(windows())])
+    level = lambda latest, long: F.coalesce(F.try_divide(F.greatest(F.col(latest), F.lit(0)) / recent, F.col(long)), F.lit(0.0))
+    expected = lambda own, rate: F.greatest(F.coalesce(own, F.lit(0)), F.lit(0)).cast("double") * rate
+    return (
+        products.select("product_id")
+        .join(per_product, "product_id", "left")
+        .crossJoin(F.broadcast(totals))
+        .select(
+            "product_id",
+            F.coalesce("actual_units", F.lit(0)).alias("actual_units"),
+            expected(F.col("_before"), level("_all_2", "_all_1")).alias("backtest_units"),
+            expected(F.col("_now"), level("_all_4", "_all_3")).alias("forecast_units"),
+        )
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions.bands import RATING_BANDS, RATING_BANDS_CONTIGUOUS, band
-from cartwise.functions.numeric import exact_sum, int_div, pct_r, ratio_r, round_r
+from cartwise.functions.numeric import count_mean, exact_sum, pct_r, ratio_r, round_r
 from cartwise.functions.scopes import fulfilled, status_is
 from cartwise.operators.ranking import top_per_group
 from cartwise.operators.shares import key_order, top_n, with_share_of_few
@@ -96,12 +96,17 @@ def category_performance(items: DataFrame, products: DataFrame, orders: DataFram
 
 
 def rating_band_sales(
-    items: DataFrame, products: DataFrame, orders: DataFrame, contiguous: bool = False
+    items: DataFrame,
+    products: DataFrame,
+    orders: DataFrame,
+    contiguous: bool = False,
+    integer_avg: bool = True,
 ) -> DataFrame:
     """Fulfilled sales per rating band: products sold, units, units per line, revenue.
 
     The default bands leave ratings between 3.9 and 4.0 and between 4.4 and 4.5
-    unbanded, together with unrated products; contiguous=True closes them.
+    unbanded, together with unrated products; contiguous=True closes them. Units per line
+    are an integer mean, or with integer_avg=False the mean rounded to two places.
     """
     per_product = _with_catalogue(_product_sales(fulfilled_lines(items, orders)), products)
     bands = RATING_BANDS_CONTIGUOUS if contiguous else RATING_BANDS
@@ -116,7 +121,7 @@ def rating_band_sales(
         "rating_category",
         "num_products",
         "total_units_sold",
-        int_div(F.col("total_units_sold"), F.col("_qty_lines")).alias("avg_units_per_product"),
+        count_mean(F.col("total_units_sold"), F.col("_qty_lines"), integer_avg).alias("avg_units_per_product"),
         round_r("_rev", 0).alias("total_revenue"),
     ).orderBy(F.desc_nulls_last("total_revenue"), *key_order("rating_category"))
 

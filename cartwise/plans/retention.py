@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.bands import GAP_BANDS, SEGMENT_BANDS, band
-from cartwise.functions.numeric import exact_sum, int_div, mean_r, pct_r, ratio_r, round_r
+from cartwise.functions.numeric import count_mean, exact_sum, mean_r, pct_r, ratio_r, round_r
 from cartwise.functions.scopes import fulfilled
 from cartwise.operators.ranking import range_splits, value_rank_counts
 from cartwise.operators.rollup import day_gaps, entity_rollup
@@ -44,11 +44,11 @@ def repeat_purchase_rate(orders: DataFrame) -> DataFrame:
     )
 
 
-def signup_cohorts(users: DataFrame, orders: DataFrame) -> DataFrame:
+def signup_cohorts(users: DataFrame, orders: DataFrame, integer_avg: bool = True) -> DataFrame:
     """Per signup month: users, users who ordered, conversion, orders per user, value.
 
-    Orders per user is an integer mean over all users of the cohort; lifetime
-    value is the mean spend over users with priced orders.
+    Orders per user is an integer mean over all users of the cohort, or with integer_avg=False
+    the mean rounded to two places; lifetime value is the mean spend over users with priced orders.
     """
     per_user = entity_rollup(
         users.select("user_id", F.trunc("signup_date", "month").alias("cohort_month")),
@@ -68,7 +68,7 @@ def signup_cohorts(users: DataFrame, orders: DataFrame) -> DataFrame:
         "cohort_size",
         "customers_who_purchased",
         pct_r(F.col("customers_who_purchased"), F.col("cohort_size")).alias("conversion_rate_pct"),
-        int_div(F.col("_k"), F.col("cohort_size")).alias("avg_orders_per_user"),
+        count_mean(F.col("_k"), F.col("cohort_size"), integer_avg).alias("avg_orders_per_user"),
         "avg_lifetime_value",
     ).orderBy(F.col("cohort_month").asc_nulls_first())
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwise.functions.numeric import exact_sum, mean_r, pct_r, ratio_r, round_r
+from cartwise.functions.numeric import exact_sum, pct_r, ratio_r, round_r
 from cartwise.functions.scopes import fulfilled, status_is
 from cartwise.operators.ranking import top_per_group
-from cartwise.operators.rollup import month_parts, period_growth
+from cartwise.operators.rollup import group_metrics, month_parts, period_growth
 from cartwise.operators.shares import key_order, top_n, with_share_of_few
 from cartwise.plans import _sql
 
@@ -19,19 +19,12 @@ def sales_kpis(orders: DataFrame) -> DataFrame:
     Order ids are unique, so the number of distinct orders is a plain count and
     only the buyers need a distinct aggregate.
     """
-    f = orders.where(fulfilled()).select("order_id", "user_id", "total_amount")
-    kpis = f.agg(
-        F.count("order_id").alias("total_orders"),
-        F.count_distinct("user_id").alias("unique_customers"),
-        F.sum("total_amount").alias("_rev"),
-        F.count("total_amount").alias("_priced"),
-    )
-    return kpis.select(
-        "total_orders",
-        "unique_customers",
-        round_r("_rev", 0).alias("total_revenue"),
-        ratio_r(F.col("_rev"), F.col("_priced")).alias("avg_order_value"),
-        ratio_r(F.col("_rev"), F.col("unique_customers"), 0).alias("revenue_per_customer"),
+    return group_metrics(orders.where(fulfilled()), [], "total_amount", "user_id").select(
+        F.col("rows").alias("total_orders"),
+        F.col("keys").alias("unique_customers"),
+        round_r("total", 0).alias("total_revenue"),
+        F.col("mean").alias("avg_order_value"),
+        ratio_r("total", "keys", 0).alias("revenue_per_customer"),
     )
 
 
@@ -41,16 +34,15 @@ def _fulfilled_months(orders: DataFrame) -> DataFrame:
 
 def monthly_revenue(orders: DataFrame) -> DataFrame:
     """Fulfilled orders, rounded revenue and average order value per calendar month."""
-    return (
-        _fulfilled_months(orders)
-        .groupBy(*month_parts("order_date"), F.date_format("order_date", "MMMM").alias("month_name"))
-        .agg(
-            F.count("order_id").alias("order_count"),
-            round_r(F.sum("total_amount"), 0).alias("monthly_revenue"),
-            mean_r("total_amount").alias("avg_order_value"),
-        )
-        .orderBy("year", "month")
-    )
+    month = [*month_parts("order_date"), F.date_format("order_date", "MMMM").alias("month_name")]
+    return group_metrics(_fulfilled_months(orders), month, "total_amount").select(
+        "year",
+        "month",
+        "month_name",
+        F.col("rows").alias("order_count"),
+        round_r("total", 0).alias("monthly_revenue"),
+        F.col("mean").alias("avg_order_value"),
+    ).orderBy("year", "month")
 
 
 def yoy_growth(orders: DataFrame) -> DataFrame:
@@ -75,24 +67,19 @@ def yoy_growth(orders: DataFrame) -> DataFrame:
 
 def order_status_breakdown(orders: DataFrame) -> DataFrame:
     """Orders, share of orders and rounded value per exact status value, NULL included."""
-    per_status = orders.groupBy("order_status").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        round_r(F.sum("total_amount"), 0).alias("total_value"),
-    )
-    return with_share_of_few(per_status, "order_count", "pct_of_total").select(
-        "order_status", "order_count", "pct_of_total", "total_value"
+    per_status = group_metrics(orders, ["order_status"], "total_amount")
+    return with_share_of_few(per_status, "rows", "pct_of_total").select(
+        "order_status",
+        F.col("rows").alias("order_count"),
+        "pct_of_total",
+        round_r("total", 0).alias("total_value"),
     ).orderBy(F.desc("order_count"), F.col("order_status").asc_nulls_first())
 
 
 def returned_orders(orders: DataFrame) -> DataFrame:
     """Number and rounded value of returned orders; no row when there are none."""
-    return (
-        orders.where(status_is("returned"))
-        .groupBy("order_status")
-        .agg(
-            F.count(F.lit(1)).alias("num_orders"),
-            round_r(F.sum("total_amount"), 0).alias("total_value"),
-        )
+    return group_metrics(orders.where(status_is("returned")), ["order_status"], "total_amount").select(
+        "order_status", F.col("rows").alias("num_orders"), round_r("total", 0).alias("total_value")
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwise.sources.schemas import SHOP_SCHEMAS
@@ -42,14 +43,28 @@ def table_path(base: str, table: str, fmt: str = "parquet") -> str:
     return os.path.join(base, f"{table}.{fmt}") if fmt != "catalog" else table
 
 
-def read_table(spark: SparkSession, base: str, table: str, fmt: str = "parquet") -> DataFrame:
+# Columns that ignore_case compares without case and trailing spaces; names and addresses stay as they are.
+CASELESS_COLUMNS = {"city", "gender", "order_status", "new_status", "category", "brand"}
+
+
+def read_table(
+    spark: SparkSession, base: str, table: str, fmt: str = "parquet", ignore_case: bool = False
+) -> DataFrame:
     """The declared columns of one extract, whose stored schema is checked at every read.
 
     fmt is "parquet" (one file or folder per table below base), "csv" (with a
     header row, which must name the declared columns in order) or "catalog" (a table
     registered in the session catalog, with base as an optional database name).
+
+    With ignore_case, CASELESS_COLUMNS compare, group and join as in a case-insensitive
+    database, so 'SHIPPED ' is shipped. Filters on them then no longer reach the Parquet scan.
     """
     declared = SHOP_SCHEMAS[table]
+    if ignore_case:
+        exact = read_table(spark, base, table, fmt)
+        return exact.select(
+            *[F.collate(c, "UTF8_LCASE_RTRIM").alias(c) if c in CASELESS_COLUMNS else c for c in exact.columns]
+        )
     if fmt == "csv":
         return (
             spark.read.schema(declared)
@@ -73,15 +88,16 @@ def read_table(spark: SparkSession, base: str, table: str, fmt: str = "parquet")
 class ShopTables:
     """The five shop extracts below one folder, each read on first use."""
 
-    def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet", ignore_case: bool = False):
         self.spark = spark
         self.base = base
         self.fmt = fmt
+        self.ignore_case = ignore_case
         self._cache: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.base, name, self.fmt)
+            self._cache[name] = read_table(self.spark, self.base, name, self.fmt, self.ignore_case)
         return self._cache[name]
 
     @property
@@ -105,6 +121,8 @@ class ShopTables:
         return self.table("order_status_changes")
 
 
-def load_shop_tables(spark: SparkSession, base: str, fmt: str = "parquet") -> ShopTables:
-    """Tables found below base; each is read and checked when first used."""
-    return ShopTables(spark, base, fmt)
+def load_shop_tables(
+    spark: SparkSession, base: str, fmt: str = "parquet", ignore_case: bool = False
+) -> ShopTables:
+    """Tables found below base; each is read and checked when first used. See read_table() for the options."""
+    return ShopTables(spark, base, fmt, ignore_case)

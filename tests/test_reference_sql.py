@@ -6,14 +6,17 @@ import pytest
 
 from cartwise import jobs
 from cartwise.plans import (
+    accounting,
     baskets,
     campaigns,
     customers,
     dashboard,
+    first_orders,
     fulfilment,
     integrity,
     maintenance,
     models,
+    publishing,
     retention,
 )
 from helpers import data_dir, duck, duck_rows, rows_of
@@ -79,6 +82,22 @@ NAMED = {
         lambda t: campaigns.campaign_audience(t.users, t.orders),
         campaigns.CAMPAIGN_AUDIENCE_SQL,
     ),
+    "month_close_restatement": (
+        lambda t: accounting.month_close_restatement(t.orders, t.changes),
+        accounting.MONTH_CLOSE_RESTATEMENT_SQL,
+    ),
+    "allocated_product_revenue": (
+        lambda t: accounting.allocated_product_revenue(t.orders, t.items),
+        accounting.ALLOCATED_PRODUCT_REVENUE_SQL,
+    ),
+    "repeat_purchase_drivers": (
+        lambda t: first_orders.repeat_purchase_drivers(t.orders, t.items, t.products),
+        first_orders.REPEAT_PURCHASE_DRIVERS_SQL,
+    ),
+    "anonymous_customer_table": (
+        lambda t: publishing.anonymous_customer_table(t.users, t.orders),
+        publishing.ANONYMOUS_CUSTOMER_TABLE_SQL,
+    ),
     "order_status_upsert": (
         lambda t: maintenance.order_status_upsert(t.orders, t.changes),
         maintenance.ORDER_STATUS_UPSERT_SQL,
