@@ -27,12 +27,18 @@ FORMATS = {
 }
 #: A text without these holds no match.
 HINTS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": "[+]"}
-#: Keys in known formats: cloud and code hosts, payment and chat services, hexadecimal keys of usual lengths.
-KEYS = r"(?:AKIA[0-9A-Z]{16}|gh[opsu]_[A-Za-z0-9]{36}|[rs]k_live_[A-Za-z0-9]{24,}+|xox[abp]-[0-9A-Za-z-]{20,}+|[0-9a-f]{64}|[0-9a-f]{40}|[0-9a-f]{32})"
+#: Keys in known formats: cloud and code hosts, payment and chat services.
+KEYS = r"(?:AKIA[0-9A-Z]{16}|gh[opsu]_[A-Za-z0-9]{36}|[rs]k_live_[A-Za-z0-9]{24,}+|xox[abp]-[0-9A-Za-z-]{20,}+)"
+#: Hexadecimal numbers of the lengths that keys have. Checksums and commit ids look the same, so these say something only after a label.
+HEX_KEYS = r"(?:[0-9a-f]{64}|[0-9a-f]{40}|[0-9a-f]{32})"
+#: Labels with one of these words name a checksum or a version.
+PUBLIC_LABELS = r"(?:md5|sha[0-9]*|checksum|digest|hash|commit|revision|etag|fingerprint)"
 #: One of them wherever it stands, but not as a part of a longer word or before the @ of an address.
 SECRET = rf"(?<![A-Za-z0-9_]){KEYS}(?![A-Za-z0-9_@])"
 #: A label, a mark and a value.
-LABELLED = r"(?<![\p{L}\p{N}_-])(\p{L}[\p{L}\p{N}_-]{0,40}+)\s{0,3}+([:=#])\s{0,3}+[\"']?+([^\s\"'<>,;]++)"
+LABELLED = r"(?<![\p{L}\p{N}_-])(\p{L}[\p{L}\p{N}_-]*+)\s{0,3}+([:=#])\s{0,3}+[\"']?+([^\s\"'<>,;]++)"
+#: Marks that close a sentence or a bracket after a value, and are no part of it.
+CLOSING = r"[.!?:)\]}]+$"
 #: The trust a pattern needs; what it is short of trust by, in values.
 TRUSTED, DOUBT = 0.75, 1.0
 
@@ -98,18 +104,24 @@ def _secrets(text: Column) -> Column:
 
 
 def _labelled(docs: DataFrame, text: str) -> DataFrame:
-    """(KEY, number, pattern, value, start, end) of every labelled value; equal texts count once."""
+    """(KEY, number, pattern, value, start, end, after) of every labelled value; equal texts count once.
+
+    after is the number of closing marks behind the value.
+    """
     texts = docs.where(F.col(text).rlike(LABELLED)).select(F.sha2(text, 256).alias(KEY), F.posexplode(_placed(_cut(F.col(text), LABELLED))).alias("number", "span"))
     part = lambda k: F.regexp_extract("span.match", LABELLED, k)
-    return texts.select(
-        KEY, "number", F.concat(F.lower(part(1)), part(2)).alias("pattern"), part(3).alias("value"), F.col("span.end").alias("end")
-    ).withColumn("start", F.col("end") - F.length("value")).dropDuplicates([KEY, "number"])
-
-
-def _seed_kind(value: Column) -> Column:
-    kind = F.when(value.rlike(f"^{KEYS}$"), "secret")
-    for name, pattern in FORMATS.items():
-        kind = kind.when(value.rlike(f"^{pattern}$"), F.when(_valid(name, value), name))
+    values = texts.select(KEY, "number", F.concat(F.lower(part(1)), part(2)).alias("pattern"), part(3).alias("whole"), "span.end")
+    return values.withColumn("value", F.regexp_replace("whole", CLOSING, "")).select(
+        KEY, "number", "pattern", "value", (F.col("end") - F.length("whole")).alias("start"),
+        (F.col("end") - F.length("whole") + F.length("value")).alias("end"), (F.length("whole") - F.length("value")).alias("after"),
+    ).dropDuplicates([KEY, "number"])
+
+
+def _seed_kind(pattern: Column, value: Column) -> Column:
+    key = value.rlike(f"^{KEYS}$") | (value.rlike(f"^{HEX_KEYS}$") & ~pattern.rlike(PUBLIC_LABELS))
+    kind = F.when(key, "secret")
+    for name, form in FORMATS.items():
+        kind = kind.when(value.rlike(f"^{form}$"), F.when(_valid(name, value), name))
     return kind
 
 
@@ -121,10 +133,13 @@ class Contexts:
         self.patterns = trusted_patterns(self.values)
 
     def found(self) -> DataFrame:
-        """(KEY, FOUND: array<struct<kind, start, end, number>>) of texts with values after trusted patterns."""
-        looks_right = (F.length("value") >= 6) & F.col("value").rlike("[0-9]")
-        hits = self.values.where(looks_right).join(self.patterns, "pattern")
-        return hits.groupBy(KEY).agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end", "number"))).alias(FOUND))
+        """(KEY, FOUND: array<struct<kind, start, end, number, after>>) of texts with values after trusted patterns.
+
+        A secret can be any word, as passwords are; other kinds have a digit.
+        """
+        looks_right = (F.col("kind") == "secret") | F.col("value").rlike("[0-9]")
+        hits = self.values.where(F.length("value") >= 6).join(self.patterns, "pattern").where(looks_right)
+        return hits.groupBy(KEY).agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end", "number", "after"))).alias(FOUND))
 
 
 def trusted_patterns(values: DataFrame) -> DataFrame:
@@ -135,7 +150,9 @@ def trusted_patterns(values: DataFrame) -> DataFrame:
     has the kind of the most trusted pattern before it. Patterns keep the trust they were accepted with,
     so a turn that accepts none changes nothing, and is the last.
     """
-    edges = checkpoint(values.select("pattern", "value").distinct().withColumn("seed", _seed_kind(F.col("value"))))
+    edges = checkpoint(values.select("pattern", "value").distinct().withColumn("seed", _seed_kind(F.col("pattern"), F.col("value"))))
+    # Only these can gain trust; seeds have it, and words never do.
+    open_to_trust = F.col("seed").isNull() & F.col("value").rlike("[0-9]")
     trusted, scored = None, edges.select("pattern", F.col("seed").alias("kind"), F.col("seed").isNotNull().cast("double").alias("trust"))
     while True:
         patterns = scored.groupBy("pattern").agg(F.mode("kind", True).alias("kind"), (F.sum("trust") / (F.count("*") + DOUBT)).alias("trust")).where(F.col("trust") >= TRUSTED)
@@ -145,10 +162,11 @@ def trusted_patterns(values: DataFrame) -> DataFrame:
         trusted = new if trusted is None else checkpoint(trusted.unionByName(new))
         # A value is doubted only if all patterns before it are.
         doubt = F.greatest(F.lit(1e-6), 1 - F.col("trust"))
-        by_value = edges.where(F.col("seed").isNull() & F.col("value").rlike("[0-9]")).join(trusted, "pattern").groupBy("value").agg(
+        by_value = edges.where(open_to_trust).join(trusted, "pattern").groupBy("value").agg(
             F.max(F.struct("trust", "kind"))["kind"].alias("kind"), (1 - F.exp(F.sum(F.log(doubt)))).alias("trust"))
-        scored = edges.join(by_value, "value", "left").select(
-            "pattern", F.coalesce("seed", "kind").alias("kind"), F.when(F.col("seed").isNotNull(), 1.0).otherwise(F.coalesce("trust", F.lit(0.0))).alias("trust"))
+        settled = edges.where(~open_to_trust).select("pattern", F.col("seed").alias("kind"), F.col("seed").isNotNull().cast("double").alias("trust"))
+        gained = edges.where(open_to_trust).join(by_value, "value", "left").select("pattern", "kind", F.coalesce("trust", F.lit(0.0)).alias("trust"))
+        scored = settled.unionByName(gained)
 
 
 def _with_found(docs: DataFrame, contexts: Contexts, text: str) -> DataFrame:
@@ -164,15 +182,19 @@ def find(docs: DataFrame, text: str = "text") -> DataFrame:
     """(all columns but the text, by_format, by_context), both SPAN, in characters, of each row of docs.
 
     Null and empty texts hold nothing; repeated rows get equal spans. by_format is ordered by kind
-    and start, and by_context, which also has the keys in known formats, holds no span that by_format has. Columns named by_format
+    and start, and by_context, which also has the keys in known formats, holds no span that meets one of by_format, but for secrets with such a span inside. Columns named by_format
     or by_context are replaced.
     """
     docs = docs.drop("by_format", "by_context").withColumn(text, F.coalesce(text, F.lit("")))
     formats = F.concat(*(by_format(F.col(text), kind) for kind in FORMATS))
-    spans = F.transform(F.coalesce(F.col(f"`{FOUND}`"), F.expr("cast(array() as array<struct<kind:string,start:int,end:int,number:int>>)")), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    spans = F.transform(F.coalesce(F.col(f"`{FOUND}`"), F.expr("cast(array() as array<struct<kind:string,start:int,end:int,number:int,after:int>>)")), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     out = _with_found(docs, Contexts(docs, text), text).withColumn("by_format", formats)
-    both = lambda found: F.concat(found, F.filter(_secrets(F.col(text)), lambda s: ~F.exists(found, lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"]))))
-    return out.withColumn("by_context", F.array_except(_once(spans, both), "by_format")).drop(text, FOUND)
+    meet = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    both = lambda found: F.concat(found, F.filter(_secrets(F.col(text)), lambda s: ~F.exists(found, lambda f: meet(s, f))))
+    # Digits inside a longer key can pass for a card number.
+    longer = lambda s, f: (s["kind"] == "secret") & (s["start"] <= f["start"]) & (s["end"] >= f["end"]) & (s["end"] - s["start"] > f["end"] - f["start"])
+    new = lambda s: ~F.exists("by_format", lambda f: meet(s, f) & ~longer(s, f))
+    return out.withColumn("by_context", F.filter(_once(spans, both), new)).drop(text, FOUND)
 
 
 def mask(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -186,7 +208,9 @@ def mask(docs: DataFrame, text: str = "text") -> DataFrame:
     def by_context(cuts: Column) -> Column:
         def swap(cut: Column, number: Column) -> Column:
             return _once(F.get(F.filter(F.col(f"`{FOUND}`"), lambda f: f["number"] == number), F.lit(0)), lambda f: F.when(
-                f.isNull(), cut["match"]).otherwise(F.concat(F.substring(cut["match"], F.lit(1), F.length(cut["match"]) - f["end"] + f["start"]), F.lit("["), f["kind"], F.lit("]"))))
+                f.isNull(), cut["match"]).otherwise(F.concat(
+                    F.substring(cut["match"], F.lit(1), F.length(cut["match"]) - f["after"] - f["end"] + f["start"]), F.lit("["), f["kind"], F.lit("]"),
+                    F.substring(cut["match"], F.length(cut["match"]) - f["after"] + 1, f["after"]))))
         return F.transform(cuts, lambda c, k: F.struct(c["before"].alias("before"), swap(c, k).alias("match")))
 
     def joined(text_now: Column, pattern: str, swap: Callable[[Column], Column]) -> Column:

@@ -78,5 +78,34 @@ def test_known_keys_are_found_in_sentences(spark):
     assert {r.text for r in personal_data.mask(docs(spark, texts)).collect()} == {"Note that my key is [secret]."}
 
 
+def test_checksums_and_commits_are_no_secrets(spark):
+    # Made-up digests; the same form counts after the label of a key.
+    digest = f"{(1 << 155) + 77:040x}"
+    texts = [*KEYS, f"fixed in commit {digest} of May", *(f"{label}: {digest[k:32]}{'0' * k}" for k, label in enumerate(["md5", "SHA1", "git-commit"] * 3))]
+    rows = personal_data.find(docs(spark, texts)).where("doc_id >= 8").collect()
+    assert len(rows) == 10 and not any(r.by_context for r in rows)
+    masked = {r.doc_id: r.text for r in personal_data.mask(docs(spark, texts)).collect()}
+    assert [masked[k] for k in range(8, 18)] == texts[8:]
+    assert all(masked[k].endswith('api_key = "[secret]" end') for k in range(8))
+
+
+def test_added_spans_do_not_meet_those_by_format(spark):
+    # Made-up addresses.
+    texts = [f"e-mail: nina{k}@mail.example." for k in range(20)]
+    for r in personal_data.find(docs(spark, texts)).collect():
+        assert not r.by_context
+        assert [texts[r.doc_id][s.start : s.end] for s in r.by_format] == [texts[r.doc_id][8:-1]]
+    assert {r.text for r in personal_data.mask(docs(spark, texts)).collect()} == {"e-mail: [email]."}
+
+
+def test_long_labels_and_passwords_without_digits(spark):
+    # Made-up keys and a made-up password.
+    label = "the_very_long_name_of_a_variable_that_holds_the_key_of_the_service"
+    texts = [f"{label} = {k:040x}" for k in range(1 << 150, (1 << 150) + 12)] + [f"({label} = correct-horse-battery)."]
+    found = personal_data.find(docs(spark, texts)).where("doc_id = 12").first()
+    assert [texts[12][s.start : s.end] for s in found.by_context] == ["correct-horse-battery"]
+    assert personal_data.mask(docs(spark, texts)).where("doc_id = 12").first().text == f"({label} = [secret])."
+
+
 def test_empty_table(spark):
     assert personal_data.find(docs(spark, ["x"]).where("false")).count() == 0
