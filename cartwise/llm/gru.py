@@ -105,51 +105,53 @@ def _forward(w: dict, seen: np.ndarray, keep: np.ndarray, h: np.ndarray) -> tupl
     return states, gates, cand
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
+def _chances(x: np.ndarray, at: np.ndarray, gradient: bool) -> np.ndarray:
+    """Log softmax of each row at one place; with gradient, x becomes that of its negative."""
     # Logits are held below LOGIT_LIMIT, so exp() cannot overflow here.
     np.clip(x, -LOGIT_LIMIT, LOGIT_LIMIT, out=x)
-    x -= np.log(np.exp(x) @ np.ones((x.shape[1], 1), F32))
-    return x
+    rows = np.arange(len(x))
+    chosen = x[rows, at]
+    np.exp(x, out=x)
+    total = x @ np.ones(x.shape[1], F32)
+    if gradient:
+        x /= total[:, None]
+        x[rows, at] -= 1
+    return chosen - np.log(total)
 
 
 def _outputs(w: dict, h: np.ndarray, target: np.ndarray, grads: dict | None) -> tuple[np.ndarray, np.ndarray | None]:
     """Natural log probability of each target after state h; gradients if asked for."""
-    width = w["word_b"].shape[1]
-    group, word = target // width, target % width
-    rows = np.arange(len(h))
-    logp = _log_softmax(h @ w["class_w"] + w["class_b"])
-    out = logp[rows, group]
+    group, word = np.divmod(target, w["word_b"].shape[1])
+    # By class, so that each class works on one slice.
+    order = np.argsort(group, kind="stable")
+    h, group, word = h[order], group[order], word[order]
+    ends = np.searchsorted(group, np.arange(len(w["word_b"]) + 1))
+    x = h @ w["class_w"]
+    x += w["class_b"]
+    logp = _chances(x, group, grads is not None)
     dh = None
     if grads is not None:
-        d = np.exp(logp, out=logp)
-        d[rows, group] -= 1
-        grads["class_w"] += h.T @ d
-        grads["class_b"] += d.sum(0)
-        dh = d @ w["class_w"].T
-    order = np.argsort(group, kind="stable")
-    ends = np.searchsorted(group[order], np.arange(len(w["word_b"]) + 1))
-    for c in range(len(w["word_b"])):
-        at = order[ends[c] : ends[c + 1]]
-        if not len(at):
-            continue
-        hc = h[at]
-        logp = _log_softmax(hc @ w["word_w"][c] + w["word_b"][c])
-        here = np.arange(len(at))
-        out[at] += logp[here, word[at]]
+        grads["class_w"] += h.T @ x
+        grads["class_b"] += x.sum(0)
+        dh = x @ w["class_w"].T
+    for c in np.flatnonzero(np.diff(ends)):
+        part = slice(ends[c], ends[c + 1])
+        x = h[part] @ w["word_w"][c]
+        x += w["word_b"][c]
+        logp[part] += _chances(x, word[part], grads is not None)
         if grads is not None:
-            d = np.exp(logp, out=logp)
-            d[here, word[at]] -= 1
-            grads["word_w"][c] += hc.T @ d
-            grads["word_b"][c] += d.sum(0)
-            dh[at] += d @ w["word_w"][c].T
+            grads["word_w"][c] += h[part].T @ x
+            grads["word_b"][c] += x.sum(0)
+            dh[part] += x @ w["word_w"][c].T
+    out = np.empty_like(logp)
+    out[order] = logp
+    if grads is not None:
+        given = np.empty_like(dh)
+        given[order] = dh
+        dh = given
     return out, dh
 
 
-def _shifted(grid: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The symbol read before each step."""
-    return np.concatenate([np.zeros((1, grid.shape[1]), grid.dtype), grid[:-1]])
-
-
 def score(w: dict, symbols: np.ndarray, offsets: np.ndarray, most: int = 1024, window: int = 64) -> np.ndarray:
     """Natural log probability of each whole document (symbols[offsets[i]:offsets[i + 1]])."""
     total = np.zeros(len(offsets) - 1)
@@ -173,7 +175,7 @@ def _forward_reset(w: dict, g: np.ndarray, f: np.ndarray, h: np.ndarray) -> tupl
     return _forward(w, g, 1 - f.astype(F32), h)
 
 
-def train(w: dict, symbols: np.ndarray, offsets: np.ndarray, memory: dict, rate: float = 0.02, most: int = 512, window: int = 24) -> None:
+def train(w: dict, symbols: np.ndarray, offsets: np.ndarray, memory: dict, rate: float = 0.02, most: int = 512, window: int = 64) -> None:
     """One pass of truncated backpropagation over the documents; changes w in place.
 
     memory keeps the squared gradients of the step-size rule between calls.
@@ -196,14 +198,22 @@ def train(w: dict, symbols: np.ndarray, offsets: np.ndarray, memory: dict, rate:
         dh_out[used] = dh_used
         back = np.zeros((live, size), F32)
         dfed = np.empty((len(g), live, 3 * size), F32)
+        # What the loop multiplies with, for all steps at once.
+        r, z, prev = gates[:, :, :size], gates[:, :, size:], states[:-1]
+        stay = 1 - z
+        by_cand, by_update, by_reset = z * (1 - cand * cand), (cand - prev) * z * stay, prev * r * (1 - r)
+        to_state, to_gates = np.ascontiguousarray(w["state"].T), np.ascontiguousarray(w["gates"].T)
         for t in range(len(g) - 1, -1, -1):
-            r, z, c, prev = gates[t, :, :size], gates[t, :, size:], cand[t], states[t]
-            dc = back * z * (1 - c * c)
-            drp = dc @ w["state"].T
-            dfed[t, :, :size] = drp * prev * r * (1 - r)
-            dfed[t, :, size : 2 * size] = back * (c - prev) * z * (1 - z)
+            dc = back * by_cand[t]
+            drp = dc @ to_state
+            dfed[t, :, :size] = drp * by_reset[t]
+            dfed[t, :, size : 2 * size] = back * by_update[t]
             dfed[t, :, 2 * size :] = dc
-            back = back * (1 - z) + drp * r + dfed[t, :, : 2 * size] @ w["gates"].T + dh_out[t]
+            back *= stay[t]
+            drp *= r[t]
+            back += drp
+            back += dfed[t, :, : 2 * size] @ to_gates
+            back += dh_out[t]
             back *= keep[t][:, None]
         flat = states[:-1].reshape(-1, size)
         d2 = dfed.reshape(-1, 3 * size)

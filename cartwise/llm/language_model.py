@@ -159,14 +159,15 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([mean], pa.binary()), pa.array([n], pa.int64())], names=["weights", "n"])
 
 
-def fit(docs: DataFrame, lexicon, tokens: int) -> dict:
-    """Weights of the network, learnt from docs (doc_id, text), which hold about `tokens` tokens.
+def fit(docs: DataFrame, lexicon, tokens: int) -> tuple[dict, int]:
+    """Weights of the network, learnt from docs (doc_id, text), which hold about `tokens` tokens, and the number it read.
 
     A first copy learns alone from about PER_COPY tokens; then one copy for every
     PER_COPY tokens goes on from there, each with its own documents.
     """
     spark = docs.sparkSession
     weights = gru.new_weights(CLASSES, WIDTH, HIDDEN, lexicon.value.counts)
+    learnt_from = 0
     first = min(1.0, PER_COPY / max(tokens, 1))
     unit = F.pmod(F.xxhash64("doc_id", F.lit("order of learning")), F.lit(1_000_000)) / 1_000_000
     for low, high in ((0.0, first), (first, 1.0)):
@@ -195,8 +196,9 @@ def fit(docs: DataFrame, lexicon, tokens: int) -> dict:
         if rows:
             merged = list(_average(iter([pa.RecordBatch.from_pylist([r.asDict() for r in rows])])))
             weights = _unpack(merged[0].column(0)[0].as_py())
+            learnt_from += sum(r.n for r in rows)
         sent.unpersist()
-    return weights
+    return weights, learnt_from
 
 
 def score_documents(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -222,7 +224,7 @@ def score_documents(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text
     tokens = sum(n for n, _ in groups.values()) + ends
     types = sum(v for _, v in groups.values()) + (ends > 0)
     lexicon = spark.sparkContext.broadcast(Lexicon(head, groups, ends, tokens, types))
-    weights = spark.sparkContext.broadcast(fit(training, lexicon, tokens))
+    weights = spark.sparkContext.broadcast(fit(training, lexicon, tokens)[0])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40

@@ -103,13 +103,16 @@ def test_frequent_words_are_the_most_frequent_ones(spark):
 
 
 def test_the_network_learns_from_every_training_document(spark, monkeypatch):
-    docs = spark.range(600).select(F.col("id").alias("doc_id"), F.repeat(F.lit("some words "), 5000).alias("text"))
-    given = []
+    docs = spark.range(600).select(F.col("id").alias("doc_id"), F.repeat(F.lit("some words "), 500).alias("text"))
+    real, read = language_model.fit, []
 
     def fit(docs, lexicon, tokens):
-        given.append((docs.count(), tokens))
-        return gru.new_weights(language_model.CLASSES, language_model.WIDTH, language_model.HIDDEN, lexicon.value.counts)
+        weights, learnt_from = real(docs, lexicon, tokens)
+        read.append((learnt_from, tokens))
+        return weights, learnt_from
 
     monkeypatch.setattr(language_model, "fit", fit)
+    # So that several copies learn, each from its own documents.
+    monkeypatch.setattr(language_model, "PER_COPY", 100_000)
     language_model.score_documents(docs, learn=F.col("doc_id") >= 100)
-    assert given == [(500, 500 * 10_001)]
+    assert read == [(500 * 1001, 500 * 1001)]
