@@ -84,9 +84,9 @@ class _Equal:
 class Patterns:
     """The search tables for all items of one pass."""
 
-    def __init__(self, items: list[tuple[str, bytes]]):
+    def __init__(self, items: list[tuple[str | None, bytes]]):
         self.number: dict[bytes, int] = {}
-        owners: dict[tuple[int, ...], set[str]] = defaultdict(set)
+        owners: dict[tuple[int, ...], set[str | None]] = defaultdict(set)
         for name, text in items:
             own = [self.number.setdefault(w, len(self.number) + 1) for w in words(text)]
             for k in range(max(1, len(own) - WINDOW + 1) if own else 0):
@@ -94,7 +94,7 @@ class Patterns:
         by_size = defaultdict(list)
         for p in owners:
             by_size[len(p)].append(p)
-        self.tables = [(_Equal(np.array(ps, np.int32)), [sorted(owners[p]) for p in ps]) for ps in by_size.values()]
+        self.tables = [(_Equal(np.array(ps, np.int32)), [sorted(owners[p] - {None}) for p in ps]) for ps in by_size.values()]
 
     def search(self, texts: list[bytes]) -> list[pa.Array]:
         """Columns of FOUND for a block of texts."""
@@ -130,12 +130,12 @@ def find_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
 
     hit_spans are the words inside any occurrence of a pattern; items are those with an
     occurring pattern. Null and empty texts have no words and match nothing, items without an id
-    are not looked for, and rows of docs are kept one for one. Columns of docs with the
+    count in hit_spans alone, and rows of docs are kept one for one. Columns of docs with the
     names of new ones are replaced. A benchmark of more than PASS_BYTES is searched for
     in several passes, each of which sends that much to the tasks at most.
     """
     spark = docs.sparkSession
-    named = benchmark.where(F.col(item_id).isNotNull()).select(F.col(item_id).cast("string").alias("id"), F.coalesce(item_text, F.lit("")).alias("text"))
+    named = benchmark.select(F.col(item_id).cast("string").alias("id"), F.coalesce(item_text, F.lit("")).alias("text"))
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = int(size // PASS_BYTES) + 1
     for k in range(passes):

@@ -77,6 +77,10 @@ def curve_places(df: DataFrame, dimensions: list[str], bits: int = BITS) -> Data
     return df.withColumn("curve_place", place(*numbers))
 
 
+#: Columns that are there only while rows are placed.
+TIE, AT, RANK = "tie of the row", "place of the row", "rank of the row"
+
+
 def cut(df: DataFrame, shards: int, order: list[str]) -> DataFrame:
     """df with `shard` (0 to shards - 1) and `slot` (from 0 on, without gaps), in the order of the named columns.
 
@@ -84,15 +88,15 @@ def cut(df: DataFrame, shards: int, order: list[str]) -> DataFrame:
     may be as many as they like, for ranges are cut between them too.
     """
     total = df.count()
-    tied = df.withColumn("tie", F.monotonically_increasing_id())
+    tied = df.withColumn(TIE, F.monotonically_increasing_id())
     parts = max(1, min(total, max(-(-total // ROWS), shards)))
     # The sorted rows are kept, so that both passes below see the same order.
-    placed = checkpoint(tied.repartitionByRange(parts, *order, "tie").sortWithinPartitions(*order, "tie").drop("tie").withColumn("at", F.monotonically_increasing_id()))
-    part = F.shiftright("at", 33).cast("int")
+    placed = checkpoint(tied.repartitionByRange(parts, *order, TIE).sortWithinPartitions(*order, TIE).drop(TIE).withColumn(AT, F.monotonically_increasing_id()))
+    part = F.shiftright(AT, 33).cast("int")
     sizes = sorted(placed.groupBy(part.alias("part")).count().collect())
     starts = dict(zip((r["part"] for r in sizes), np.cumsum([0, *(r["count"] for r in sizes)]).tolist(), strict=False))
     start = F.lit([starts.get(k, 0) for k in range(max(starts, default=0) + 1)])
-    rank = F.get(start, part) + F.col("at").bitwiseAND(F.lit((1 << 33) - 1))
-    out = placed.withColumn("rank", rank.cast("long")).drop("at")
+    rank = F.get(start, part) + F.col(AT).bitwiseAND(F.lit((1 << 33) - 1))
+    out = placed.withColumn(RANK, rank.cast("long")).drop(AT)
     first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
-    return out.withColumn("shard", F.expr(f"cast(rank * {shards} div {max(total, 1)} as int)")).withColumn("slot", (F.col("rank") - first).cast("long")).drop("rank")
+    return out.withColumn("shard", F.expr(f"cast(`{RANK}` * {shards} div {max(total, 1)} as int)")).withColumn("slot", (F.col(RANK) - first).cast("long")).drop(RANK)

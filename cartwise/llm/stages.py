@@ -25,27 +25,32 @@ def known_languages(spark: SparkSession, docs: DataFrame, path: str) -> DataFram
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates.
+    """One document of each group of near-duplicates, the one with the smallest id.
 
-    Of rows with the same id one stays. Rows without an id cannot be told apart, and all stay.
+    A document is known by its id and its text, so different texts under one id are judged each for itself, and
+    of repeated rows one stays. A document without an id stays only if no other of its group has one.
     """
-    named = docs.where(F.col("doc_id").isNotNull())
-    groups = simhash.near_duplicates(named)
-    stay = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return named.join(stay, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where(F.col("doc_id").isNull())).select(docs.columns)
+    text = F.coalesce("text", F.lit(""))
+    digest = F.sha2(F.concat_ws(":", F.col("doc_id").cast("string"), text).cast("binary"), 256)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest.alias("digest"))
+    rows = docs.select(F.struct("*").alias("row of the stage"), digest.alias("digest of the stage"))
+    groups = simhash.near_duplicates(docs.select(place.alias("place"), "text"), "place")
+    stay = groups.where("doc_id.digest = component_id.digest").select(F.col("doc_id.digest").alias("digest of the stage"))
+    kept = rows.join(stay, "digest of the stage", "left_semi").dropDuplicates(["digest of the stage"])
+    return kept.select("row of the stage.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
+    """Documents that hold no passage of a benchmark item. Null and empty texts hold none, and repeated rows are judged alike."""
     found = decontamination.find_items(_marked(docs), read_table(spark, path, "benchmark"), "text of the stage")
-    return found.where(F.size("items") == 0).select("row of the stage.*")
+    return found.where(F.size("hit_spans") == 0).select("row of the stage.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """All documents, with personal data and secrets replaced by their kind."""
+    """All documents, with personal data and secrets replaced by their kind. Null texts stay null."""
     return personal_data.mask(docs)
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """All documents with their SentencePiece ids, by the model in the folder that TOKENIZER_DIR names."""
+    """All documents with their SentencePiece ids, by the model in the folder that TOKENIZER_DIR names; null texts have none."""
     return sentence_pieces.encode(docs, sentence_pieces.load(sentence_pieces.default_model()))

@@ -20,7 +20,7 @@ def plain(text, items):
             for a in range(len(ws) - len(p) + 1):
                 if ws[a : a + len(p)] == p:
                     hit.update(range(a, a + len(p)))
-                    found.add(str(name))
+                    found.update([] if name is None else [str(name)])
     return len(ws), len(hit), sorted(found)
 
 
@@ -43,7 +43,7 @@ def check(spark, texts, items):
     out = d.find_items(docs, bench).select("doc_id", "n_words", d.hit_words().alias("n"), "items").collect()
     assert len(out) == len(texts)
     for r in out:
-        assert (r.n_words, r.n, r["items"]) == plain(texts[r.doc_id], [x for x in items if x[0] is not None])
+        assert (r.n_words, r.n, r["items"]) == plain(texts[r.doc_id], items)
 
 
 def test_same_as_plain_comparison(spark):

@@ -31,6 +31,12 @@ def test_shards_are_even_and_a_filter_skips_most(spark):
     assert sum(min(x) <= 500 <= max(x) for x in sizes if x) <= 9
 
 
+def test_columns_with_names_of_steps_stay(spark):
+    df = spark.createDataFrame([(k, f"r{k}", f"t{k}", f"a{k}") for k in range(9)], "id int, rank string, tie string, at string")
+    out = shards.cut(df, 2, ["id"]).collect()
+    assert [(r.id, r["rank"], r.tie, r["at"]) for r in sorted(out)] == [(k, f"r{k}", f"t{k}", f"a{k}") for k in range(9)]
+
+
 def test_fewer_rows_than_shards(spark):
     df = spark.createDataFrame([(1, "a"), (2, None)], "id int, site string")
     for part, n in ((df, 2), (df.where("false"), 0)):
