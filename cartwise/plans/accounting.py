@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.scopes import FULFILLED_STATUSES
-from cartwise.plans import _sql
 
 _WHOLE = "decimal(38,0)"
 
