@@ -12,15 +12,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cartwise.llm.batches import checkpoint
 
 BITS = 5
-#: Bytes of a string that decide its range.
-LEADING = 7
 #: Rows sorted by one task.
 ROWS = 200_000
 
@@ -53,28 +51,46 @@ def curve_index(cell: np.ndarray, bits: int = BITS) -> np.ndarray:
     return place
 
 
-def _as_number(df: DataFrame, column: str) -> Column:
-    """A number in the order of the column; strings count by their first bytes."""
-    value = F.col(f"`{column}`")
-    if isinstance(df.schema[column].dataType, StringType):
-        start = F.rpad(F.hex(F.substring(value.cast("binary"), 1, LEADING)), 2 * LEADING, "0")
-        value = F.conv(start, 16, 10)
-    return value.cast("double")
+def _cuts_of_strings(df: DataFrame, column: str, ranges: int) -> list[str]:
+    """The strings at which each of the later ranges of equally many rows begins.
+
+    Equal values are counted first, so a frequent one is a single row where values are sorted.
+    """
+    values = df.where(F.col(f"`{column}`").isNotNull()).groupBy(F.col(f"`{column}`").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    values = checkpoint(values.repartitionByRange("value").withColumn("part", F.spark_partition_id()))
+    sizes = dict(values.groupBy("part").agg(F.sum("n")).collect())
+    total, before = sum(sizes.values()), 0
+    starts = [0] * (max(sizes, default=0) + 1)
+    for part in sorted(sizes):
+        starts[part], before = before, before + sizes[part]
+    upto = F.get(F.lit(starts), "part") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    passed = values.withColumn("upto", upto).selectExpr("value", f"upto * {ranges} div {max(total, 1)} as last", f"(upto - n) * {ranges} div {max(total, 1)} as first")
+    return [r["value"] for r in passed.where("last > first").orderBy("value").collect() for _ in range(r["first"], min(r["last"], ranges - 1))]
 
 
 def curve_places(df: DataFrame, dimensions: list[str], bits: int = BITS) -> DataFrame:
-    """df with `curve_place`, the place of its dimensions on the curve. Nulls lie before all values."""
-    numbers = [_as_number(df, d) for d in dimensions]
-    shares = [k / (1 << bits) for k in range(1, 1 << bits)]
-    cuts = df.agg(*(F.percentile_approx(n, shares, 10_000).alias(str(k)) for k, n in enumerate(numbers))).first()
+    """df with `curve_place`, the place of its dimensions on the curve. Nulls lie before all values.
 
-    @F.pandas_udf("long")
-    def place(*numbers: pd.Series) -> pd.Series:
+    Columns are strings, which count in full, or anything that can be cast to a number.
+    """
+    ranges = 1 << bits
+    strings = {d for d in dimensions if isinstance(df.schema[d].dataType, StringType)}
+    value = {d: F.col(f"`{d}`") if d in strings else F.col(f"`{d}`").cast("double") for d in dimensions}
+    cuts = {d: _cuts_of_strings(df, d, ranges) for d in strings}
+    if numbers := [d for d in dimensions if d not in strings]:
+        shares = [k / ranges for k in range(1, ranges)]
+        cuts |= zip(numbers, df.agg(*(F.percentile_approx(value[d], shares, 10_000).alias(str(k)) for k, d in enumerate(numbers))).first(), strict=True)
+
+    def cell(d: str) -> Column:
         # A value that fills several ranges lies in the last, so that few values spread over the whole cube.
-        cell = [np.where(x.isna(), 0, np.searchsorted(c or [], x.fillna(0), "right")) for x, c in zip(numbers, cuts, strict=True)]
-        return pd.Series(curve_index(np.array(cell).T, bits))
+        passed = F.size(F.filter(F.lit(cuts[d]), lambda c: c <= value[d])) if cuts[d] else F.lit(0)
+        return F.when(value[d].isNull(), 0).otherwise(passed)
+
+    @F.pandas_udf("long")
+    def place(*cells: pd.Series) -> pd.Series:
+        return pd.Series(curve_index(np.array(cells).T, bits))
 
-    return df.withColumn("curve_place", place(*numbers))
+    return df.withColumn("curve_place", place(*map(cell, dimensions)))
 
 
 #: Columns that are there only while rows are placed.

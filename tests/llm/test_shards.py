@@ -31,6 +31,20 @@ def test_shards_are_even_and_a_filter_skips_most(spark):
     assert sum(min(x) <= 500 <= max(x) for x in sizes if x) <= 9
 
 
+def test_strings_that_begin_alike_fall_into_ranges_of_their_own(spark):
+    sites = [f"https://www.example.org/section/{k:03d}" for k in range(64)]
+    df = spark.createDataFrame([(s,) for s in sites for _ in range(5)] + [(None,)], "site string")
+    places = {r.site: r.curve_place for r in shards.curve_places(df, ["site"]).collect()}
+    assert [places[s] for s in sites] == sorted(places[s] for s in sites)
+    assert len({places[s] for s in sites}) == 1 << shards.BITS and places[None] == 0
+
+
+def test_a_frequent_string_fills_its_ranges(spark):
+    df = spark.createDataFrame([("b",)] * 90 + [("a",)] * 5 + [("c",)] * 5, "site string")
+    assert shards._cuts_of_strings(df, "site", 4) == ["b", "b", "b"]
+    assert shards._cuts_of_strings(df.where("false"), "site", 4) == []
+
+
 def test_columns_with_names_of_steps_stay(spark):
     df = spark.createDataFrame([(k, f"r{k}", f"t{k}", f"a{k}") for k in range(9)], "id int, rank string, tie string, at string")
     out = shards.cut(df, 2, ["id"]).collect()
