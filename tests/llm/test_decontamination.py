@@ -1,5 +1,6 @@
 """Benchmark search against plain comparison, on invented words."""
 
+import pickle
 import random
 import re
 
@@ -60,3 +61,10 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     assert d.find_items(docs, none).select(F.size("items")).first()[0] == 0
     assert d.find_items(docs.where("false"), none).collect() == []
+
+
+def test_tables_stay_small():
+    rng = random.Random(5)
+    items = [(str(k), " ".join(f"w{rng.randrange(20_000)}" for _ in range(200)).encode()) for k in range(2_000)]
+    size = len(pickle.dumps(d.Patterns(items)))
+    assert size < 5 * sum(len(t) for _, t in items)
