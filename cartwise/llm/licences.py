@@ -183,7 +183,7 @@ def scan(
 
     def search(t: Column) -> Column:
         found = [part for part, given in ((_like_templates(t, templates, least), templates), (_named(t, names, least), names)) if given]
-        return F.filter(F.concat(*found), lambda m: m["score"] >= least) if found else F.expr("cast(array() as array<struct<score:double,n:int,licence:string>>)")
+        return F.filter(F.concat(*found), lambda m: m["score"] >= least) if found else _nothing()
 
     def summary(found: Column) -> Column:
         score = lambda name: F.array_max(F.filter(found, lambda x: x["licence"] == name))["score"]
@@ -201,7 +201,9 @@ def _like_templates(plain: Column, templates: list[tuple[str, str]], least: floa
     spaces = lambda p: F.length(p) - F.length(F.replace(p, F.lit(" ")))
     words = F.transform(F.filter(parts, lambda p: spaces(p) >= smallest), lambda p: F.split(p, " +"))
     likely = F.filter(words, lambda w: F.arrays_overlap(w, signals))
-    return F.transform(F.transform(likely, _own_pairs), lambda own: _best(own, known))
+    # Most texts have no such word at all, and are not cut into parts.
+    some = F.arrays_overlap(F.split(plain, r"[ \n]+"), signals)
+    return F.when(some, F.transform(F.transform(likely, _own_pairs), lambda own: _best(own, known))).otherwise(_nothing())
 
 
 def _named(plain: Column, names: list[tuple[str, str]], least: float) -> Column:
@@ -211,10 +213,15 @@ def _named(plain: Column, names: list[tuple[str, str]], least: float) -> Column:
     longest = max((len(name.split()) for _, name in names), default=1) + 3
     line = F.replace(plain, F.lit("\n"), F.lit(" "))
     after = F.regexp_extract_all(line, F.lit(rf"(?<![^ ])(?={BEFORE_NAME}((?: +[\p{{L}}\p{{N}}]+){{1,{longest}}}))"), 1)
-    after = F.when(plain.contains("under") | plain.contains("spdx"), after).otherwise(F.array().cast("array<string>"))
     words = F.transform(after, lambda a: F.split(F.concat(F.lit("under"), a), " +"))
-    heads = lambda w: F.transform(F.sequence(F.lit(2), F.size(w)), lambda k: _best(_own_pairs(F.slice(w, 1, k)), known))
-    return F.transform(words, lambda w: F.array_max(heads(w)))
+    heads = lambda w: F.transform(F.sequence(F.lit(2), F.size(w)), lambda k: _own_pairs(F.slice(w, 1, k)))
+    found = F.transform(words, lambda w: F.array_max(F.transform(heads(w), lambda own: _best(own, known))))
+    return F.when(plain.contains("under") | plain.contains("spdx"), found).otherwise(_nothing())
+
+
+def _nothing() -> Column:
+    """No match, of the type that _best() gives."""
+    return F.expr("cast(array() as array<struct<score:double,n:int,licence:string>>)")
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
