@@ -3,7 +3,8 @@
 Order lines are the largest table and one promoted product can hold a tenth
 of them. Wherever the measures allow it, lines are aggregated per product
 before they meet the catalogue, so the hot product is combined map-side and
-the join sees one row per product. Lines are restricted to fulfilled orders
+the join sees one row per product. Where orders must stay apart, the lines of
+frequent products are spread over many tasks. Lines are restricted to fulfilled orders
 with a semi join, which never duplicates a line.
 """
 
@@ -17,6 +18,7 @@ from cartwise.functions.numeric import count_mean, exact_sum, pct_r, ratio_r, ro
 from cartwise.functions.scopes import fulfilled, status_is
 from cartwise.operators.ranking import top_per_group
 from cartwise.operators.shares import key_order, top_n, with_share_of_few
+from cartwise.operators.skew import frequent_keys, spread_join
 from cartwise.plans import _sql
 
 
@@ -25,6 +27,14 @@ def fulfilled_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     return items.join(orders.where(fulfilled()).select("order_id"), "order_id", "left_semi")
 
 
+def _in_catalogue(
+    lines: DataFrame, items: DataFrame, products: DataFrame, *cols: str
+) -> DataFrame:
+    """Lines with columns of their product; the lines of a bestseller are dealt over many tasks."""
+    known = products.select("product_id", *cols)
+    return spread_join(lines, known, "product_id", frequent_keys(items, "product_id"), "inner")
+
+
 def _product_sales(lines: DataFrame) -> DataFrame:
     """Per product: lines, units, priced lines and exact line revenue."""
     return lines.groupBy("product_id").agg(
@@ -67,9 +77,7 @@ def category_performance(items: DataFrame, products: DataFrame, orders: DataFram
     combines map-side; counting those groups per category gives the distinct
     orders, and the sums carry through both levels.
     """
-    lines = fulfilled_lines(items, orders).join(
-        products.select("product_id", "category", "rating"), "product_id", "inner"
-    )
+    lines = _in_catalogue(fulfilled_lines(items, orders), items, products, "category", "rating")
     per_order = lines.groupBy("category", "order_id").agg(
         F.sum("quantity").alias("_units"),
         F.sum("item_total").alias("_rev"),
@@ -240,8 +248,7 @@ def return_rate_by_category(
     the three order counts are then plain conditional counts.
     """
     pairs = (
-        items.select("order_id", "product_id")
-        .join(products.select("product_id", "category"), "product_id", "inner")
+        _in_catalogue(items.select("order_id", "product_id"), items, products, "category")
         .join(orders.select("order_id", "order_status"), "order_id", "inner")
         .select("category", "order_id", "order_status")
         .distinct()
@@ -274,10 +281,7 @@ def category_monthly_revenue(
     dated = orders.where(fulfilled() & F.col("order_date").isNotNull()).select(
         "order_id", F.year("order_date").alias("year"), F.month("order_date").alias("month")
     )
-    lines = (
-        items.join(dated, "order_id", "inner")
-        .join(products.select("product_id", "category"), "product_id", "inner")
-    )
+    lines = _in_catalogue(items.join(dated, "order_id", "inner"), items, products, "category")
     per_order = lines.groupBy("category", "year", "month", "order_id").agg(
         F.sum("item_total").alias("_rev"), F.sum("quantity").alias("_units")
     )

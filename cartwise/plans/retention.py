@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.bands import GAP_BANDS, SEGMENT_BANDS, band
 from cartwise.functions.numeric import count_mean, exact_sum, mean_r, pct_r, ratio_r, round_r
-from cartwise.functions.scopes import fulfilled
+from cartwise.functions.scopes import fulfilled, status_is
 from cartwise.operators.ranking import range_splits, value_rank_counts
 from cartwise.operators.rollup import day_gaps, entity_rollup
 from cartwise.operators.shares import key_order, top_n
 from cartwise.plans import _sql
 from cartwise.plans.products import category_performance
-from cartwise.plans.sales import lost_order_rate
 
 
 def _buyers(orders: DataFrame) -> DataFrame:
@@ -382,15 +381,17 @@ def executive_summary(
         F.count_if(F.col("k") >= 1).alias("buyers"),
         F.count_if(F.col("k") >= 2).alias("repeat_buyers"),
     )
-    revenue = orders.where(fulfilled()).agg(exact_sum("total_amount").alias("fulfilled_revenue"))
-    lost = lost_order_rate(orders).select("lost_rate_pct")
+    # One pass over the orders gives both their revenue and how many were lost.
+    totals = orders.agg(
+        exact_sum(F.when(fulfilled(), F.col("total_amount"))).alias("fulfilled_revenue"),
+        pct_r(F.count_if(status_is("returned") | status_is("cancelled")), F.count(F.lit(1))).alias("lost_rate_pct"),
+    )
     top = top_n(
         category_performance(items, products, orders),
         [F.desc_nulls_last("total_revenue"), *key_order("category")],
         1,
     ).select(F.col("category").alias("top_category"))
-    top_row = lost.join(top, how="left")
-    return per_user.crossJoin(revenue).crossJoin(top_row).select(
+    return per_user.crossJoin(totals.join(top, how="left")).select(
         "total_users",
         "buyers",
         pct_r(F.col("total_users") - F.col("buyers"), F.col("total_users")).alias(

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwise import jobs
 from cartwise.operators.skew import PARTS, frequent_keys, spread_join
-from cartwise.plans import baskets, campaigns, dashboard, forecasts, fulfilment, spellings
+from cartwise.plans import baskets, campaigns, dashboard, forecasts, fulfilment, products, spellings
 from cartwise.sources import load_shop_tables
 from fixture_tables import FixtureTables
 from helpers import data_dir, duck, duck_rows, rows_of
@@ -55,6 +56,18 @@ def test_a_frequent_key_is_dealt_over_many_tasks(spark, shuffled):
     assert PARTS > 8
 
 
+@pytest.mark.parametrize("name, sql", [
+    ("category_performance", products.CATEGORY_PERFORMANCE_SQL),
+    ("return_rate_by_category", products.RETURN_RATE_BY_CATEGORY_SQL),
+    ("category_monthly_revenue", products.CATEGORY_MONTHLY_REVENUE_SQL),
+])
+def test_lines_of_a_bestseller_are_dealt_over_many_tasks(spark, shuffled, name, sql):
+    folder = f"{data_dir()}/sf0.001"
+    df = jobs.ANALYSES[name](load_shop_tables(spark, folder))
+    assert rows_of(df) == duck_rows(duck(folder), sql)
+    assert re.search(r"hashpartitioning\(product_id#\d+L, _part", final_plan(df))
+
+
 def test_frequent_keys_hold_their_share(spark):
     df = spark.range(1000).select(F.when(F.col("id") < 300, 1).otherwise(F.col("id")).alias("a"), F.lit(None).cast("string").alias("b"))
     assert tuple(frequent_keys(df, "a", "b").first()) == ([1], [None])

@@ -39,3 +39,9 @@ def test_fact_windows_are_partitioned(sf001):
 @pytest.mark.parametrize("name, scans", [("order_status_breakdown", 1), ("gender_distribution", 1), ("time_to_first_purchase", 2)])
 def test_shares_of_few_groups_read_each_table_once(sf001, name, scans):
     assert plan_of(jobs.ANALYSES[name](sf001)).count("ReadSchema: ") == scans
+
+
+def test_the_summary_reads_the_orders_three_times(sf001):
+    """For buyers, for totals and for categories."""
+    schemas = [s.split("\n")[0] for s in plan_of(jobs.ANALYSES["executive_summary"](sf001)).split("ReadSchema: ")[1:]]
+    assert sum("order_status" in s for s in schemas) == 3
