@@ -10,7 +10,7 @@ with a semi join, which never duplicates a line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.bands import RATING_BANDS, RATING_BANDS_CONTIGUOUS, band
@@ -35,6 +35,15 @@ def _in_catalogue(
     return spread_join(lines, known, "product_id", frequent_keys(items, "product_id"), "inner")
 
 
+def _first_in_order(*cols: str) -> Column:
+    """Whether a row is the first of its order_id with these values.
+
+    A join on order_id sorts the rows anyway; distinct() would hold all of them in a hash table as well.
+    """
+    w = Window.partitionBy("order_id").orderBy(*cols)
+    return F.rank().over(w) == F.row_number().over(w)
+
+
 def _product_sales(lines: DataFrame) -> DataFrame:
     """Per product: lines, units, priced lines and exact line revenue."""
     return lines.groupBy("product_id").agg(
@@ -244,15 +253,14 @@ def return_rate_by_category(
 ) -> DataFrame:
     """Share of the orders touching each category that were returned or cancelled.
 
-    (category, order) pairs are made distinct once; an order has one status, so
+    Of the lines of an order, one per category is kept; an order has one status, so
     the three order counts are then plain conditional counts.
     """
-    pairs = (
-        _in_catalogue(items.select("order_id", "product_id"), items, products, "category")
-        .join(orders.select("order_id", "order_status"), "order_id", "inner")
-        .select("category", "order_id", "order_status")
-        .distinct()
+    touched = _in_catalogue(items.select("order_id", "product_id"), items, products, "category").select(
+        "order_id", "category", _first_in_order("category").alias("_first")
     )
+    placed = orders.select("order_id", "order_status", _first_in_order("order_status").alias("_first"))
+    pairs = touched.where("_first").drop("_first").join(placed.where("_first").drop("_first"), "order_id")
     g = pairs.groupBy("category").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(status_is("returned")).alias("returned_orders"),

@@ -3,6 +3,7 @@
 import pytest
 
 from cartwise import jobs
+from cartwise.plans.products import return_rate_by_category
 
 
 def plan_of(df) -> str:
@@ -45,3 +46,16 @@ def test_the_summary_reads_the_orders_three_times(sf001):
     """For buyers, for totals and for categories."""
     schemas = [s.split("\n")[0] for s in plan_of(jobs.ANALYSES["executive_summary"](sf001)).split("ReadSchema: ")[1:]]
     assert sum("order_status" in s for s in schemas) == 3
+
+
+def test_returns_per_category_hold_no_table_of_orders(sf001):
+    keys = [a.split("functions=")[0] for a in plan_of(jobs.ANALYSES["return_rate_by_category"](sf001)).split("HashAggregate(keys=")[1:]]
+    assert keys and not any("order_id" in k for k in keys)
+
+
+def test_an_order_counts_once_in_each_category_it_touches(spark):
+    items = spark.createDataFrame([(1, 10), (1, 10), (1, 11), (1, 12), (1, 13), (2, 12), (2, 13), (3, 10), (4, 99)], "order_id long, product_id long")
+    products = spark.createDataFrame([(10, "a"), (11, "a"), (12, None), (13, None)], "product_id long, category string")
+    orders = spark.createDataFrame([(1, "returned"), (2, "cancelled"), (3, None), (4, "returned")], "order_id long, order_status string")
+    got = {tuple(r) for r in return_rate_by_category(items, products, orders).collect()}
+    assert got == {("a", 2, 1, 0, 50.0, 50.0), (None, 2, 1, 1, 50.0, 100.0)}
