@@ -56,13 +56,24 @@ def _user_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
-def _level_revenue(users: DataFrame, orders: DataFrame, level: str) -> DataFrame:
-    """Exact and rounded revenue of matched orders per value of a user column."""
+def level_totals(users: DataFrame, orders: DataFrame, level: str) -> DataFrame:
+    """Buyers, orders and revenue per value of a user column, with those of priced orders; buyers is 0 without orders."""
     per_user = users.select("user_id", F.col(level).alias("_level")).join(
-        _user_revenue(orders), "user_id", "inner"
+        _user_revenue(orders), "user_id", "left"
     )
     return per_user.groupBy("_level").agg(
-        exact_sum("_spend").alias("_exact"),
+        F.count_if(F.col("_orders") > 0).alias("_buyers"),
+        F.coalesce(F.sum("_orders"), F.lit(0)).cast("bigint").alias("_orders"),
+        F.count_if(F.col("_priced") > 0).alias("_priced_buyers"),
+        F.coalesce(F.sum("_priced"), F.lit(0)).alias("_priced"),
+        F.sum("_spend").alias("_spend"),
+    )
+
+
+def _level_revenue(users: DataFrame, orders: DataFrame, level: str) -> DataFrame:
+    """Exact and rounded revenue of matched orders per value of a user column."""
+    return level_totals(users, orders, level).where(F.col("_buyers") > 0).select(
+        "_level", F.col("_spend").cast("decimal(38,2)").alias("_exact")
     ).withColumn("_rounded", F.round("_exact", 0))
 
 
@@ -129,13 +140,15 @@ def customer_segments(users: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _days_to_first_order(users: DataFrame, orders: DataFrame) -> DataFrame:
-    return entity_rollup(
+def users_by_days(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """Number n of users for each number d of days from signup to their first order; NULL without one."""
+    first = entity_rollup(
         users.select("user_id", "signup_date"),
         orders.select("user_id", "order_date"),
         "user_id",
         {"first": F.min("order_date")},
-    ).withColumn("d", F.datediff(F.to_date("first"), F.col("signup_date")))
+    )
+    return first.groupBy(F.datediff(F.to_date("first"), F.col("signup_date")).alias("d")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def time_to_first_purchase(
@@ -146,12 +159,12 @@ def time_to_first_purchase(
     An order placed before signup gives a negative day count, which falls into
     'No purchase yet' unless split_pre_signup gives it its own band.
     """
-    days = _days_to_first_order(users, orders)
+    days = users_by_days(users, orders)
     bands = list(DAYS_TO_FIRST_ORDER_BANDS)
     if split_pre_signup:
         bands.append((BEFORE_SIGNUP, lambda c: c < 0))
     banded = days.withColumn("conversion_timeframe", band(F.col("d"), bands, NO_PURCHASE))
-    counts = banded.groupBy("conversion_timeframe").agg(F.count(F.lit(1)).alias("num_users"))
+    counts = banded.groupBy("conversion_timeframe").agg(F.sum("n").alias("num_users"))
     return with_share_of_few(counts, "num_users", "percentage").orderBy(
         F.desc("num_users"), F.asc("conversion_timeframe")
     )

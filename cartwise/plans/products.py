@@ -44,6 +44,11 @@ def _first_in_order(*cols: str) -> Column:
     return F.rank().over(w) == F.row_number().over(w)
 
 
+def fulfilled_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per product: what its fulfilled lines add up to."""
+    return _product_sales(fulfilled_lines(items, orders))
+
+
 def _product_sales(lines: DataFrame) -> DataFrame:
     """Per product: lines, units, priced lines and exact line revenue."""
     return lines.groupBy("product_id").agg(
@@ -78,28 +83,63 @@ def _line_measures(grouped) -> DataFrame:
     )
 
 
+def _column(df: DataFrame, name: str, kind: str) -> Column:
+    """A column that not every caller's table has; NULL where it is missing."""
+    return (F.col(name) if name in df.columns else F.lit(None).cast(kind)).alias(name)
+
+
+def category_orders(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+    """Lines and distinct orders per category, order status and calendar month: a small table behind all category figures.
+
+    Lines get their category first and then meet their order, so they are shuffled twice and
+    no order has to be looked up again to count it once. Order ids may repeat: orders counts an order once
+    for each status, sold_orders once in all and month_orders once a month; the last two count fulfilled orders alone.
+    Sums named line_ take a line once, the others once for each row of its order.
+    """
+    amounts = items.select("order_id", "product_id", _column(items, "quantity", "int"), _column(items, "item_total", "decimal(18,2)"))
+    rated = products.select("product_id", "category", _column(products, "rating", "decimal(3,2)"))
+    lines = _in_catalogue(amounts, items, rated, "category", "rating").select(
+        "order_id", "category", "rating", "quantity", "item_total", _first_in_order("category").alias("_first")
+    )
+    date = _column(orders, "order_date", "timestamp_ntz")
+    placed = orders.select(
+        "order_id",
+        "order_status",
+        F.year(date).alias("year"),
+        F.month(date).alias("month"),
+        F.coalesce(fulfilled(), F.lit(False)).alias("_sold"),
+    ).select(
+        "*",
+        _first_in_order("order_status").alias("_of_status"),
+        (F.col("_sold") & _first_in_order("_sold")).alias("_sale"),
+        (F.col("_sold") & _first_in_order("_sold", "year", "month")).alias("_of_month"),
+    )
+    once = lambda c: F.when(F.col("_sale"), F.col(c))
+    return lines.join(placed, "order_id").groupBy("category", "order_status", "year", "month").agg(
+        F.count_if(F.col("_first") & F.col("_of_status")).alias("orders"),
+        F.count_if(F.col("_first") & F.col("_sale")).alias("sold_orders"),
+        F.count_if(F.col("_first") & F.col("_of_month")).alias("month_orders"),
+        F.sum(once("quantity")).alias("line_units"),
+        F.sum(once("item_total")).alias("line_revenue"),
+        F.count(once("item_total")).alias("line_priced"),
+        F.sum(once("rating")).alias("line_ratings"),
+        F.count(once("rating")).alias("line_rated"),
+        F.sum("quantity").alias("units"),
+        F.sum("item_total").alias("revenue"),
+    )
+
+
 def category_performance(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Fulfilled orders, units, revenue, line value, rating and order value per category.
 
-    An order counts once in every category it touches. Lines are first summed
-    per (category, order), which spreads a large category over many tasks and
-    combines map-side; counting those groups per category gives the distinct
-    orders, and the sums carry through both levels.
+    An order counts once in every category it touches.
     """
-    lines = _in_catalogue(fulfilled_lines(items, orders), items, products, "category", "rating")
-    per_order = lines.groupBy("category", "order_id").agg(
-        F.sum("quantity").alias("_units"),
-        F.sum("item_total").alias("_rev"),
-        F.count("item_total").alias("_priced"),
-        F.sum("rating").alias("_rs"),
-        F.count("rating").alias("_rc"),
-    )
-    g = per_order.groupBy("category").agg(
-        F.count("order_id").alias("total_orders"),
-        F.sum("_units").alias("units_sold"),
-        F.sum("_rev").alias("_rev"),
-        ratio_r(F.sum("_rev"), F.sum("_priced")).alias("avg_item_value"),
-        ratio_r(F.sum("_rs"), F.sum("_rc")).alias("avg_rating"),
+    g = category_orders(items, products, orders).where(fulfilled()).groupBy("category").agg(
+        F.sum("sold_orders").alias("total_orders"),
+        F.sum("line_units").alias("units_sold"),
+        F.sum("line_revenue").alias("_rev"),
+        ratio_r(F.sum("line_revenue"), F.sum("line_priced")).alias("avg_item_value"),
+        ratio_r(F.sum("line_ratings"), F.sum("line_rated")).alias("avg_rating"),
     )
     return g.select(
         "category",
@@ -125,7 +165,7 @@ def rating_band_sales(
     unbanded, together with unrated products; contiguous=True closes them. Units per line
     are an integer mean, or with integer_avg=False the mean rounded to two places.
     """
-    per_product = _with_catalogue(_product_sales(fulfilled_lines(items, orders)), products)
+    per_product = _with_catalogue(fulfilled_sales(items, orders), products)
     bands = RATING_BANDS_CONTIGUOUS if contiguous else RATING_BANDS
     banded = per_product.withColumn("rating_category", band(F.col("rating"), bands))
     g = banded.groupBy("rating_category").agg(
@@ -194,7 +234,7 @@ def rating_sales_correlation(
     Unsold rated products count with 0 units and 0 revenue. A constant variable
     or fewer than two products gives NULL.
     """
-    sales = _product_sales(fulfilled_lines(items, orders))
+    sales = fulfilled_sales(items, orders)
     rated = products.where(F.col("rating").isNotNull()).select("product_id", "rating")
     per_product = rated.join(sales, "product_id", "left").select(
         F.col("rating").cast("double").alias("r"),
@@ -222,7 +262,7 @@ def top_products_per_category(
     The rank filter lets Spark keep only the top rows of each category per
     partition before the shuffle.
     """
-    sales = _product_sales(fulfilled_lines(items, orders)).join(
+    sales = fulfilled_sales(items, orders).join(
         products.select("product_id", "product_name", "category"), "product_id", "inner"
     )
     ranked = top_per_group(
@@ -251,20 +291,12 @@ def top_products_per_category(
 def return_rate_by_category(
     items: DataFrame, products: DataFrame, orders: DataFrame
 ) -> DataFrame:
-    """Share of the orders touching each category that were returned or cancelled.
-
-    Of the lines of an order, one per category is kept; an order has one status, so
-    the three order counts are then plain conditional counts.
-    """
-    touched = _in_catalogue(items.select("order_id", "product_id"), items, products, "category").select(
-        "order_id", "category", _first_in_order("category").alias("_first")
-    )
-    placed = orders.select("order_id", "order_status", _first_in_order("order_status").alias("_first"))
-    pairs = touched.where("_first").drop("_first").join(placed.where("_first").drop("_first"), "order_id")
-    g = pairs.groupBy("category").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.count_if(status_is("returned")).alias("returned_orders"),
-        F.count_if(status_is("cancelled")).alias("cancelled_orders"),
+    """Share of the orders touching each category that were returned or cancelled."""
+    lost = lambda status: F.sum(F.when(status_is(status), F.col("orders")).otherwise(0))
+    g = category_orders(items, products, orders).groupBy("category").agg(
+        F.sum("orders").alias("orders"),
+        lost("returned").alias("returned_orders"),
+        lost("cancelled").alias("cancelled_orders"),
     )
     return g.select(
         "category",
@@ -281,24 +313,15 @@ def return_rate_by_category(
 def category_monthly_revenue(
     items: DataFrame, products: DataFrame, orders: DataFrame
 ) -> DataFrame:
-    """Fulfilled line revenue, units and orders per category and calendar month.
-
-    Lines are summed per order within each category and month first, so the
-    distinct orders are a count of those groups.
-    """
-    dated = orders.where(fulfilled() & F.col("order_date").isNotNull()).select(
-        "order_id", F.year("order_date").alias("year"), F.month("order_date").alias("month")
-    )
-    lines = _in_catalogue(items.join(dated, "order_id", "inner"), items, products, "category")
-    per_order = lines.groupBy("category", "year", "month", "order_id").agg(
-        F.sum("item_total").alias("_rev"), F.sum("quantity").alias("_units")
-    )
+    """Fulfilled line revenue, units and orders per category and calendar month."""
     return (
-        per_order.groupBy("category", "year", "month")
+        category_orders(items, products, orders)
+        .where(fulfilled() & F.col("year").isNotNull())
+        .groupBy("category", "year", "month")
         .agg(
-            exact_sum("_rev").alias("revenue"),
-            F.sum("_units").alias("units"),
-            F.count("order_id").alias("orders"),
+            exact_sum("revenue").alias("revenue"),
+            F.sum("units").alias("units"),
+            F.sum("month_orders").alias("orders"),
         )
         .orderBy(F.col("category").asc_nulls_first(), "year", "month")
     )

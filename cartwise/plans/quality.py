@@ -69,14 +69,15 @@ def normalized_email(col: str = "email"):
 
 def duplicate_emails_normalized(users: DataFrame) -> DataFrame:
     """Emails shared by several users once case and surrounding spaces are ignored."""
-    norm = users.select(normalized_email().alias("email_normalized"), "email").where(
+    exact = users.where(F.col("email").isNotNull()).groupBy("email").agg(F.count(F.lit(1)).alias("_n"))
+    norm = exact.select(normalized_email().alias("email_normalized"), "_n").where(
         F.col("email_normalized").isNotNull() & (F.col("email_normalized") != "")
     )
     return (
         norm.groupBy("email_normalized")
         .agg(
-            F.count(F.lit(1)).alias("occurrences"),
-            F.count_distinct("email").alias("variants"),
+            F.sum("_n").alias("occurrences"),
+            F.count(F.lit(1)).alias("variants"),
         )
         .where(F.col("occurrences") > 1)
         .orderBy(F.desc("occurrences"), F.asc("email_normalized"))

@@ -11,6 +11,7 @@ from cartwise.operators.ranking import top_per_group
 from cartwise.operators.rollup import group_metrics, month_parts, period_growth
 from cartwise.operators.shares import key_order, top_n, with_share_of_few
 from cartwise.plans import _sql
+from cartwise.plans.customers import level_totals
 
 
 def sales_kpis(orders: DataFrame) -> DataFrame:
@@ -83,30 +84,16 @@ def returned_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def _city_measures(per_user_city: DataFrame) -> DataFrame:
-    """City measures from one row per user with its order count and spend."""
-    g = per_user_city.groupBy("city").agg(
-        F.count_if(F.col("_orders") > 0).alias("unique_customers"),
-        F.coalesce(F.sum("_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
-        F.sum("_priced").alias("_priced"),
-        F.sum("_spend").alias("_rev"),
-    )
-    return g.select(
-        "city",
-        "unique_customers",
-        "total_orders",
-        F.round("_rev", 0).alias("_rounded"),
-        round_r("_rev", 0).alias("total_revenue"),
-        ratio_r(F.col("_rev"), F.col("_priced")).alias("avg_order_value"),
-        ratio_r(F.col("_rev"), F.col("unique_customers")).alias("revenue_per_customer"),
-    )
-
-
-def _per_user(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("_orders"),
-        F.count("total_amount").alias("_priced"),
-        F.sum("total_amount").alias("_spend"),
+def _city_measures(cities: DataFrame, buyers: str, orders: str) -> DataFrame:
+    """City measures from customers.level_totals(), with the given columns as buyers and orders."""
+    return cities.select(
+        F.col("_level").alias("city"),
+        F.col(buyers).alias("unique_customers"),
+        F.col(orders).alias("total_orders"),
+        F.round("_spend", 0).alias("_rounded"),
+        round_r("_spend", 0).alias("total_revenue"),
+        ratio_r(F.col("_spend"), F.col("_priced")).alias("avg_order_value"),
+        ratio_r(F.col("_spend"), F.col(buyers)).alias("revenue_per_customer"),
     )
 
 
@@ -116,8 +103,7 @@ def top_cities_by_revenue(users: DataFrame, orders: DataFrame, n: int = 10) -> D
     Every user stays in its city; a city whose users never ordered has zero
     counts and NULL money and sorts last.
     """
-    per_user = users.select("user_id", "city").join(_per_user(orders), "user_id", "left")
-    cities = _city_measures(per_user)
+    cities = _city_measures(level_totals(users, orders, "city"), "_buyers", "_orders")
     return top_n(
         cities,
         [F.desc_nulls_last("_rounded"), F.desc("unique_customers"), *key_order("city")],
@@ -127,9 +113,8 @@ def top_cities_by_revenue(users: DataFrame, orders: DataFrame, n: int = 10) -> D
 
 def bottom_cities_by_revenue(users: DataFrame, orders: DataFrame, n: int = 10) -> DataFrame:
     """The n cities with least rounded revenue among cities with priced orders."""
-    priced = orders.where(F.col("total_amount").isNotNull())
-    per_user = users.select("user_id", "city").join(_per_user(priced), "user_id", "inner")
-    cities = _city_measures(per_user)
+    priced = level_totals(users, orders, "city").where(F.col("_priced") > 0)
+    cities = _city_measures(priced, "_priced_buyers", "_priced")
     return top_n(cities, [F.asc_nulls_first("_rounded"), *key_order("city")], n).drop(
         "_rounded"
     )

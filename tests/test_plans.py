@@ -3,7 +3,7 @@
 import pytest
 
 from cartwise import jobs
-from cartwise.plans.products import return_rate_by_category
+from cartwise.plans.products import category_monthly_revenue, category_performance, return_rate_by_category
 
 
 def plan_of(df) -> str:
@@ -59,3 +59,33 @@ def test_an_order_counts_once_in_each_category_it_touches(spark):
     orders = spark.createDataFrame([(1, "returned"), (2, "cancelled"), (3, None), (4, "returned")], "order_id long, order_status string")
     got = {tuple(r) for r in return_rate_by_category(items, products, orders).collect()}
     assert got == {("a", 2, 1, 0, 50.0, 50.0), (None, 2, 1, 1, 50.0, 100.0)}
+
+
+def test_analyses_of_a_report_share_their_common_steps(sf001):
+    steps = jobs.shared_steps(sf001)
+    for step in steps:
+        step.persist()
+    try:
+        for name in [
+            "category_performance", "return_rate_by_category", "category_monthly_revenue", "executive_summary",
+            "rating_band_sales", "rating_band_sales_contiguous", "rating_sales_correlation", "top_products_per_category",
+            "revenue_by_geography", "top_cities_revenue_share", "city_revenue_concentration", "top_cities_by_revenue",
+            "bottom_cities_by_revenue", "time_to_first_purchase", "time_to_first_purchase_split", "signup_cohorts", "best_cohorts",
+        ]:
+            assert "InMemoryTableScan" in plan_of(jobs.ANALYSES[name](sf001)), name
+    finally:
+        for step in steps:
+            step.unpersist()
+
+
+def test_categories_with_repeated_orders(spark):
+    """A repeated order is one sale of the category; monthly sums follow the rows of the orders."""
+    items = spark.sql("SELECT * FROM VALUES (1L, 10L, 2, 5.00BD), (1L, 11L, 1, 3.00BD), (2L, 10L, 1, 4.00BD), (3L, 10L, 9, 9.00BD) t(order_id, product_id, quantity, item_total)")
+    products = spark.sql("SELECT * FROM VALUES (10L, 'a', 4.0BD), (11L, 'a', 2.0BD) t(product_id, category, rating)")
+    orders = spark.sql("""
+        SELECT order_id, order_status, CAST(day AS timestamp_ntz) AS order_date FROM VALUES
+        (1L, 'shipped', '2024-01-05'), (1L, 'completed', '2024-01-06'), (1L, 'returned', '2024-02-01'),
+        (2L, 'shipped', NULL), (3L, 'returned', '2024-01-01') t(order_id, order_status, day)""")
+    assert [tuple(r) for r in category_performance(items, products, orders).collect()] == [("a", 2, 4, 12.0, 4.0, 3.33, 6.0)]
+    assert [(r.year, r.month, float(r.revenue), r.units, r.orders) for r in category_monthly_revenue(items, products, orders).collect()] == [(2024, 1, 16.0, 6, 1)]
+    assert [tuple(r)[:4] for r in return_rate_by_category(items, products, orders).collect()] == [("a", 5, 2, 0)]
