@@ -28,20 +28,24 @@ def _is_frequent(key: str) -> Column:
 
 
 def spread_join(
-    facts: DataFrame, dim: DataFrame, key: str, frequent: DataFrame, how: str = "left"
+    facts: DataFrame, dim: DataFrame, key: str, frequent: DataFrame, how: str = "left", distinct: bool = False
 ) -> DataFrame:
     """facts joined with dim on key, with the rows of frequent keys dealt over many tasks.
 
     frequent comes from frequent_keys() over facts or the table behind it. Rows of dim with a frequent
     key are repeated for each part, and a fact looks for its own part alone, so the
     result is that of a plain join. Facts without a key match nothing and are dealt out too. how is any
-    join that keeps no row of dim by itself: inner, left, left_semi or left_anti.
+    join that keeps no row of dim by itself: inner, left, left_semi or left_anti. With distinct, equal facts are
+    one; they meet in the shuffle of the join, which saves one of their own.
     """
     hot = F.broadcast(frequent.select(F.col(key).alias("_frequent")))
     own = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(PARTS)).cast("int")
     dealt = facts.crossJoin(hot).withColumn(
         "_part", F.when(F.col(key).isNull() | _is_frequent(key), own).otherwise(0)
     )
+    dealt = dealt.drop("_frequent")
+    if distinct:
+        dealt = dealt.repartition(key, "_part").distinct()
     every = F.when(_is_frequent(key), F.sequence(F.lit(0), F.lit(PARTS - 1))).otherwise(F.array(F.lit(0)))
     repeated = dim.crossJoin(hot).withColumn("_part", F.explode(every)).drop("_frequent")
-    return dealt.drop("_frequent").join(repeated, [key, "_part"], how).drop("_part")
+    return dealt.join(repeated, [key, "_part"], how).drop("_part")

@@ -21,13 +21,17 @@ BLOCK = 500
 
 def baskets(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """order_id, user_id and the distinct known products, sorted, of each fulfilled order that has any."""
-    lines = spread_join(
+    known = spread_join(
         items.select("order_id", "product_id"),
         products.select("product_id"),
         "product_id",
         frequent_keys(items, "product_id"),
         "left_semi",
     )
+    return _sets(known, orders)
+
+
+def _sets(lines: DataFrame, orders: DataFrame) -> DataFrame:
     buyers = orders.where(fulfilled()).select("order_id", "user_id")
     return (
         lines.join(buyers, "order_id")
@@ -59,9 +63,8 @@ def pair_counts(sets: DataFrame, block: int = BLOCK) -> DataFrame:
     )
 
 
-def _companions(counts: DataFrame, n: int) -> DataFrame:
-    """The n companions of each product from pair_counts()."""
-    alone = counts.where(F.col("a") == F.col("b"))
+def _companions(counts: DataFrame, alone: DataFrame, n: int) -> DataFrame:
+    """The n companions of each product from pair_counts(); alone are the rows in which a is b, of those to choose from."""
     ways = F.array(F.struct(F.col("a").alias("p"), F.col("b").alias("c")), F.struct(F.col("b").alias("p"), F.col("a").alias("c")))
     both = counts.where(F.col("a") < F.col("b")).select(F.explode(ways).alias("w"), "together")
     weighed = both.select(
@@ -81,11 +84,12 @@ def frequently_bought_together(
     """
     sets = baskets(items, orders, products)
     counts = pair_counts(sets)
-    own = counts.where(F.col("a") == F.col("b")).select(F.col("a").alias("product_id"), F.col("together").alias("_own"))
+    alone = counts.where(F.col("a") == F.col("b"))
+    own = alone.select(F.col("a").alias("product_id"), F.col("together").alias("_own"))
     # Counted from the products, so that Spark reuses the shuffle behind the pairs.
     total = sets.agg(F.count_if(F.size("products") > 0).cast("double").alias("_baskets"))
     return (
-        _companions(counts, n)
+        _companions(counts, alone, n)
         .join(own, "product_id")
         .crossJoin(F.broadcast(total))
         .select(
@@ -111,18 +115,22 @@ def product_recommendations(
 
     Each product is listed as a companion of itself, with no weight. So the sum over a user's
     purchases shows by itself which of the candidates were bought.
+
+    Unknown products are dropped once the pairs are counted: by then each is a few rows, not many order lines.
     """
-    sets = baskets(items, orders, products)
+    sets = _sets(items.select("order_id", "product_id"), orders)
+    known = products.select("product_id")
     counts = pair_counts(sets)
-    itself = counts.where(F.col("a") == F.col("b")).select(
+    alone = counts.where(F.col("a") == F.col("b")).join(known.withColumnRenamed("product_id", "a"), "a", "left_semi")
+    itself = alone.select(
         F.col("a").alias("product_id"), F.col("a").alias("tip"), F.lit(0).cast("bigint").alias("weight")
     )
-    tips = _companions(counts, companions).select(
+    tips = _companions(counts, alone, companions).join(known, "product_id", "left_semi").select(
         "product_id", F.col("companion_id").alias("tip"), F.col("orders_together").alias("weight")
     ).unionByName(itself)
-    bought = sets.select("user_id", F.explode("products").alias("product_id")).distinct()
+    bought = sets.select("user_id", F.explode("products").alias("product_id"))
     scored = (
-        spread_join(bought, tips, "product_id", frequent_keys(items, "product_id"), "inner")
+        spread_join(bought, tips, "product_id", frequent_keys(items, "product_id"), "inner", distinct=True)
         .groupBy("user_id", F.col("tip").alias("product_id"))
         .agg(F.sum("weight").alias("score"), F.max(F.col("tip") == F.col("product_id")).alias("_bought"))
         .where(~F.col("_bought"))

@@ -43,6 +43,14 @@ def test_spread_join_is_a_plain_join(spark, how):
     assert rows_of(got) == rows_of(want)
 
 
+def test_equal_facts_meet_in_the_shuffle_of_the_join(spark, shuffled):
+    facts = spark.range(3000).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 40).alias("key"), (F.col("id") % 5).alias("n"))
+    dim = spark.range(60).select(F.col("id").alias("key"), (F.col("id") * 2).alias("d"))
+    got = spread_join(facts, dim, "key", frequent_keys(facts, "key"), "inner", distinct=True)
+    assert rows_of(got) == rows_of(facts.distinct().join(dim, "key"))
+    assert not re.search(r"hashpartitioning\(key#\d+L, n#", final_plan(got))
+
+
 def test_a_frequent_key_is_dealt_over_many_tasks(spark, shuffled):
     facts = spark.range(20_000).select(F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(5).alias("key"), "id")
     dim = spark.range(20_000).select(F.col("id").alias("key"), F.lit(1).alias("one"))
@@ -92,6 +100,21 @@ def test_hand_worked_companions(spark):
     assert baskets.product_recommendations(t.users, t.orders, t.items, t.products).count() == 0
 
 
+def test_purchases_are_shuffled_once_to_meet_their_tips(sf001, shuffled):
+    plan = final_plan(baskets.product_recommendations(sf001.users, sf001.orders, sf001.items, sf001.products))
+    assert not re.search(r"hashpartitioning\(user_id#\d+L, product_id#", plan)
+
+
+def test_products_outside_the_catalogue_are_neither_tips_nor_reasons(spark):
+    lines = [(1, 10), (1, 11), (1, 99), (2, 99), (3, 10)]
+    items = spark.createDataFrame(lines, "order_id long, product_id long")
+    orders = spark.createDataFrame([(k, k, "shipped") for k in (1, 2, 3)], "order_id long, user_id long, order_status string")
+    known = spark.createDataFrame([(10,), (11,)], "product_id long")
+    users = orders.select("user_id")
+    got = baskets.product_recommendations(users, orders, items, known).collect()
+    assert [tuple(r) for r in got] == [(3, 1, 11, 1)]
+
+
 def test_nobody_is_recommended_what_they_bought(sf001):
     tips = baskets.product_recommendations(sf001.users, sf001.orders, sf001.items, sf001.products)
     bought = baskets.baskets(sf001.items, sf001.orders, sf001.products).select("user_id", F.explode("products").alias("product_id"))
