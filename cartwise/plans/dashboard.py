@@ -62,6 +62,8 @@ def sales_facts(items: DataFrame, orders: DataFrame, users: DataFrame, products:
     """Every order line with its order, buyer and product; what is missing or unknown leaves NULLs.
 
     Buyers join the orders, not the lines, and the guest account and promoted products are dealt over many tasks.
+    Lines meet their product first and their order last. So the lines of a product lie together when they leave for their
+    orders, and those of an order when they leave for their month, and what they repeat takes little room on the way.
     """
     bought = spread_join(
         orders.select("order_id", "user_id", "order_date", "order_status"),
@@ -70,8 +72,8 @@ def sales_facts(items: DataFrame, orders: DataFrame, users: DataFrame, products:
         frequent_keys(orders, "user_id"),
     )
     frequent = frequent_keys(items, "order_id", "product_id")
-    lines = spread_join(items, bought, "order_id", frequent)
-    lines = spread_join(lines, products, "product_id", frequent)
+    lines = spread_join(items, products, "product_id", frequent)
+    lines = spread_join(lines, bought, "order_id", frequent)
     return lines.select(
         "order_id",
         "order_date",

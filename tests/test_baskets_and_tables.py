@@ -115,6 +115,13 @@ def test_products_outside_the_catalogue_are_neither_tips_nor_reasons(spark):
     assert [tuple(r) for r in got] == [(3, 1, 11, 1)]
 
 
+def test_lines_meet_their_order_last(sf001, shuffled):
+    """So that the lines of an order travel to their month together."""
+    facts = dashboard.sales_facts(sf001.items, sf001.orders, sf001.users, sf001.products)
+    joins = [line for line in final_plan(facts).split("\n") if "SortMergeJoin" in line]
+    assert "order_id" in joins[0] and "product_id" in joins[1]
+
+
 def test_nobody_is_recommended_what_they_bought(sf001):
     tips = baskets.product_recommendations(sf001.users, sf001.orders, sf001.items, sf001.products)
     bought = baskets.baskets(sf001.items, sf001.orders, sf001.products).select("user_id", F.explode("products").alias("product_id"))
