@@ -16,6 +16,8 @@ import numpy as np
 
 F32 = np.float32
 LOGIT_LIMIT = 60
+#: Tokens whose class is predicted in one step.
+CHUNK = 4096
 
 
 def new_weights(classes: int, width: int, hidden: int, counts: np.ndarray, seed: int = 7) -> dict[str, np.ndarray]:
@@ -76,80 +78,92 @@ def lay_out(symbols: np.ndarray, offsets: np.ndarray, most: int) -> tuple[np.nda
     return np.ascontiguousarray(grid.T), np.ascontiguousarray(doc.T), np.ascontiguousarray(first.T)
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    np.negative(x, out=x)
-    np.exp(np.minimum(x, 60, out=x), out=x)
-    x += 1
-    return np.reciprocal(x, out=x)
+def _forward(w: dict, seen: np.ndarray, first: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
+    """States before each step's symbol is read; and the reset gates, update gates and candidates that led to the next.
 
-
-def _forward(w: dict, seen: np.ndarray, keep: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-    """States before each step's symbol is read, and the gates that led to the next."""
+    A document's first symbol sees a state of zeros.
+    """
     steps, n = seen.shape
     size = h.shape[1]
-    fed = w["feed"][seen]
+    # Gates lie one after the other, as numpy is slow on slices of short rows. A sigmoid is
+    # (1 + tanh(x / 2)) / 2, and the weights of the gates are halved for it.
+    feed = np.stack(np.split(w["feed"], 3, axis=1)) * np.array([0.5, 0.5, 1], F32)[:, None, None]
+    mix = np.stack(np.split(w["gates"], 2, axis=1)) * F32(0.5)
+    fed = feed.take(seen, axis=1)
     states = np.empty((steps + 1, n, size), F32)
-    gates = np.empty((steps, n, 2 * size), F32)
-    cand = np.empty((steps, n, size), F32)
+    gates = np.empty((steps, 2, n, size), F32)
+    cands = np.empty((steps, n, size), F32)
     states[0] = h
+    begins = first.any(axis=1)
     for t in range(steps):
-        prev = states[t]
-        prev *= keep[t][:, None]
-        g = prev @ w["gates"]
-        g += fed[t, :, : 2 * size]
-        gates[t] = _sigmoid(g)
-        c = (gates[t, :, :size] * prev) @ w["state"]
-        c += fed[t, :, 2 * size :]
-        np.tanh(c, out=cand[t])
-        states[t + 1] = prev + gates[t, :, size:] * (cand[t] - prev)
-    return states, gates, cand
+        prev, g, c, after = states[t], gates[t], cands[t], states[t + 1]
+        if begins[t]:
+            prev[first[t]] = 0
+        np.matmul(prev, mix, out=g)
+        g += fed[:2, t]
+        np.tanh(g, out=g)
+        g += 1
+        g *= 0.5
+        np.matmul(np.multiply(g[0], prev, out=after), w["state"], out=c)
+        c += fed[2, t]
+        np.tanh(c, out=c)
+        np.subtract(c, prev, out=after)
+        after *= g[1]
+        after += prev
+    return states, gates[:, 0], gates[:, 1], cands
 
 
 def _chances(x: np.ndarray, at: np.ndarray, gradient: bool) -> np.ndarray:
-    """Log softmax of each row at one place; with gradient, x becomes that of its negative."""
+    """Log softmax of each column at one row; with gradient, x becomes that of its negative."""
     # Logits are held below LOGIT_LIMIT, so exp() cannot overflow here.
-    np.clip(x, -LOGIT_LIMIT, LOGIT_LIMIT, out=x)
-    rows = np.arange(len(x))
-    chosen = x[rows, at]
+    np.maximum(np.minimum(x, F32(LOGIT_LIMIT), out=x), F32(-LOGIT_LIMIT), out=x)
+    at = at, np.arange(x.shape[1])
+    chosen = x[at]
     np.exp(x, out=x)
-    total = x @ np.ones(x.shape[1], F32)
+    total = np.ones(len(x), F32) @ x
     if gradient:
-        x /= total[:, None]
-        x[rows, at] -= 1
+        x /= total
+        x[at] -= 1
     return chosen - np.log(total)
 
 
-def _outputs(w: dict, h: np.ndarray, target: np.ndarray, grads: dict | None) -> tuple[np.ndarray, np.ndarray | None]:
-    """Natural log probability of each target after state h; gradients if asked for."""
-    group, word = np.divmod(target, w["word_b"].shape[1])
-    # By class, so that each class works on one slice.
+def _outputs(w: dict, h: np.ndarray, target: np.ndarray, used: np.ndarray, grads: dict | None) -> tuple[np.ndarray, np.ndarray | None]:
+    """Natural log probability of each target after state h; gradients if asked for.
+
+    Both are zero where used is not set.
+    """
+    classes, _, width = w["word_w"].shape
+    # By class, so that each class works on one slice; what is not used comes last.
+    # Short integers, here and below, are sorted by radix.
+    group = np.where(used, target // width, classes).astype(np.min_scalar_type(classes))
     order = np.argsort(group, kind="stable")
-    h, group, word = h[order], group[order], word[order]
-    ends = np.searchsorted(group, np.arange(len(w["word_b"]) + 1))
-    x = h @ w["class_w"]
-    x += w["class_b"]
-    logp = _chances(x, group, grads is not None)
-    dh = None
-    if grads is not None:
-        grads["class_w"] += h.T @ x
-        grads["class_b"] += x.sum(0)
-        dh = x @ w["class_w"].T
+    h, group, word = h.take(order, axis=0), group[order], (target % width)[order]
+    ends = np.searchsorted(group, np.arange(classes + 1))
+    logp = np.zeros(len(target), F32)
+    dh = None if grads is None else np.zeros_like(h)
+    n = ends[classes]
+
+    def add(part: slice, name: str, k, at: np.ndarray) -> None:
+        own, to = h[part], w[f"{name}_w"][k]
+        # A column for each token: numpy then works along the many tokens.
+        x = to.T @ own.T
+        x += w[f"{name}_b"][k][:, None]
+        logp[part] += _chances(x, at, grads is not None)
+        if grads is not None:
+            grads[f"{name}_w"][k] += (x @ own).T
+            grads[f"{name}_b"][k] += x.sum(1)
+            dh[part] += x.T @ to.T
+
+    # Some thousand at a time stay in the processor's cache.
+    for start in range(0, n, CHUNK):
+        part = slice(start, min(start + CHUNK, n))
+        add(part, "class", ..., group[part])
     for c in np.flatnonzero(np.diff(ends)):
         part = slice(ends[c], ends[c + 1])
-        x = h[part] @ w["word_w"][c]
-        x += w["word_b"][c]
-        logp[part] += _chances(x, word[part], grads is not None)
-        if grads is not None:
-            grads["word_w"][c] += h[part].T @ x
-            grads["word_b"][c] += x.sum(0)
-            dh[part] += x @ w["word_w"][c].T
-    out = np.empty_like(logp)
-    out[order] = logp
-    if grads is not None:
-        given = np.empty_like(dh)
-        given[order] = dh
-        dh = given
-    return out, dh
+        add(part, "word", c, word[part])
+    back = np.empty_like(order)
+    back[order] = np.arange(len(order))
+    return logp[back], None if dh is None else dh.take(back, axis=0)
 
 
 def score(w: dict, symbols: np.ndarray, offsets: np.ndarray, most: int = 1024, window: int = 64) -> np.ndarray:
@@ -162,19 +176,15 @@ def score(w: dict, symbols: np.ndarray, offsets: np.ndarray, most: int = 1024, w
     for at in range(0, len(grid), window):
         live = int((doc[at] >= 0).sum())  # lanes are sorted by length: those still running come first
         g, d, f = (x[at : at + window, :live] for x in (grid, doc, first))
-        # A state is carried across the window border; a document's first symbol sees zeros.
-        states, _, _ = _forward(w, g, np.ones(g.shape, F32), h[:live]) if not f.any() else _forward_reset(w, g, f, h[:live])
-        used = d >= 0
-        logp, _ = _outputs(w, states[:-1][used], g[used], None)
-        total += np.bincount(d[used], weights=logp, minlength=len(total))
+        # A state is carried across the window border.
+        states = _forward(w, g, f, h[:live])[0]
+        used = d.ravel() >= 0
+        logp, _ = _outputs(w, states[:-1].reshape(-1, states.shape[2]), g.ravel(), used, None)
+        total += np.bincount(d.ravel()[used], weights=logp[used], minlength=len(total))
         h = states[-1]
     return total
 
 
-def _forward_reset(w: dict, g: np.ndarray, f: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-    return _forward(w, g, 1 - f.astype(F32), h)
-
-
 def train(w: dict, symbols: np.ndarray, offsets: np.ndarray, memory: dict, rate: float = 0.02, most: int = 512, window: int = 64) -> None:
     """One pass of truncated backpropagation over the documents; changes w in place.
 
@@ -188,42 +198,45 @@ def train(w: dict, symbols: np.ndarray, offsets: np.ndarray, memory: dict, rate:
     for at in range(0, len(grid), window):
         live = int((doc[at] >= 0).sum())
         g, d, f = (x[at : at + window, :live] for x in (grid, doc, first))
-        keep = 1 - f.astype(F32)
-        states, gates, cand = _forward(w, g, keep, h[:live])
-        used = d >= 0
+        states, resets, updates, cands = _forward(w, g, f, h[:live])
+        seen, used = g.ravel(), d.ravel() >= 0
         n = int(used.sum())
         grads = {k: np.zeros_like(v) for k, v in w.items()}
-        _, dh_used = _outputs(w, states[:-1][used], g[used], grads)
-        dh_out = np.zeros(states[:-1].shape, F32)
-        dh_out[used] = dh_used
+        flat = states[:-1].reshape(-1, size)
+        _, dh = _outputs(w, flat, seen, used, grads)
+        dh = dh.reshape(len(g), live, size)
         back = np.zeros((live, size), F32)
-        dfed = np.empty((len(g), live, 3 * size), F32)
+        # What the reset gates, the update gates and the candidates got from their sums.
+        by_gate = np.empty((3, len(g), live, size), F32)
+        to_reset, to_update, to_state = (np.ascontiguousarray(x.T) for x in (w["gates"][:, :size], w["gates"][:, size:], w["state"]))
         # What the loop multiplies with, for all steps at once.
-        r, z, prev = gates[:, :, :size], gates[:, :, size:], states[:-1]
-        stay = 1 - z
-        by_cand, by_update, by_reset = z * (1 - cand * cand), (cand - prev) * z * stay, prev * r * (1 - r)
-        to_state, to_gates = np.ascontiguousarray(w["state"].T), np.ascontiguousarray(w["gates"].T)
+        stay, prev = 1 - updates, states[:-1]
+        by_cand, by_update, by_reset = updates * (1 - cands * cands), (cands - prev) * updates * stay, prev * resets * (1 - resets)
+        begins = f.any(axis=1)
         for t in range(len(g) - 1, -1, -1):
-            dc = back * by_cand[t]
+            dr, dz, dc = by_gate[:, t]
+            np.multiply(back, by_cand[t], out=dc)
+            np.multiply(back, by_update[t], out=dz)
             drp = dc @ to_state
-            dfed[t, :, :size] = drp * by_reset[t]
-            dfed[t, :, size : 2 * size] = back * by_update[t]
-            dfed[t, :, 2 * size :] = dc
+            np.multiply(drp, by_reset[t], out=dr)
+            drp *= resets[t]
             back *= stay[t]
-            drp *= r[t]
             back += drp
-            back += dfed[t, :, : 2 * size] @ to_gates
-            back += dh_out[t]
-            back *= keep[t][:, None]
-        flat = states[:-1].reshape(-1, size)
-        d2 = dfed.reshape(-1, 3 * size)
-        grads["gates"] += flat.T @ d2[:, : 2 * size]
-        grads["state"] += (gates[:, :, :size].reshape(-1, size) * flat).T @ d2[:, 2 * size :]
+            back += dr @ to_reset
+            back += dz @ to_update
+            back += dh[t]
+            if begins[t]:
+                back[f[t]] = 0
+        dr, dz, dc = by_gate.reshape(3, -1, size)
+        grads["gates"] += np.hstack([flat.T @ dr, flat.T @ dz])
+        grads["state"] += (resets.reshape(-1, size) * flat).T @ dc
         # Sum what each symbol fed by sorting the symbols once.
-        order = np.argsort(g.ravel(), kind="stable")
-        s = g.ravel()[order]
+        seen = seen.astype(np.min_scalar_type(len(w["feed"])))
+        order = np.argsort(seen, kind="stable")
+        s = seen[order]
         starts = np.flatnonzero(np.r_[True, s[1:] != s[:-1]])
-        grads["feed"][s[starts]] = np.add.reduceat(d2[order], starts)
+        for k, part in enumerate((dr, dz, dc)):
+            grads["feed"][s[starts], k * size : (k + 1) * size] = np.add.reduceat(part.take(order, axis=0), starts)
         for k, grad in grads.items():
             grad /= n
             m = memory.setdefault(k, np.full_like(w[k], 1e-6))

@@ -39,6 +39,9 @@ HEAD = 200_000
 PER_COPY = 1_000_000
 #: Distinct words a counting task holds before it passes them on.
 HELD_WORDS = 300_000
+#: Tokens a scoring task holds before the network reads them. The network takes as many steps as the
+#: longest text has tokens, however many texts it reads side by side.
+HELD_TOKENS = 2_000_000
 
 #: Words are separated by space and the control characters 9 to 13; A-Z fold to a-z.
 #: Both are what bytes.lower() and bytes.split() do.
@@ -117,8 +120,8 @@ class Lexicon:
         """Index of each token among the frequent words (-1: none) and its symbol."""
         at = np.fromiter(map(self.index.get, tokens, repeat(-1)), np.int64, len(tokens))
         symbols = self.symbol[at] if len(self.symbol) else np.zeros(len(at), np.int32)
-        for k in np.flatnonzero(at < 0):
-            symbols[k] = rest_symbol(tokens[k])
+        other = np.flatnonzero(at < 0)
+        symbols[other] = np.fromiter((rest_symbol(tokens[k]) for k in other.tolist()), np.int32, len(other))
         return at, symbols
 
 
@@ -228,41 +231,49 @@ def score_documents(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        lex = lexicon.value
+        lex, network = lexicon.value, weights.value
+        held, tokens_held = [], 0
+
+        def out() -> pa.RecordBatch:
+            """The documents held, a row for each."""
+            ids, symbols, lengths, known, counted, within = zip(*held, strict=True)
+            lengths = np.concatenate(lengths)
+            model = gru.score(network, *_with_ends(np.concatenate(symbols), lengths)) / np.log(10)
+            rows = row - len(lengths) + np.arange(len(lengths))
+            return pa.RecordBatch.from_arrays(
+                [
+                    pa.array(rows),
+                    # No word holds a space: these keys match none, and are dealt evenly.
+                    pa.array([b" %d" % r for r in rows], pa.binary()),
+                    pa.nulls(len(rows), pa.int64()),
+                    pa.concat_arrays(ids),
+                    pa.array(lengths + 1),
+                    pa.array(np.concatenate(known).astype(np.int64) + (lex.ends > 0)),
+                    pa.array(np.concatenate(counted) + lex.log_end - (lengths + 1) * lex.log_total),
+                    pa.array(model + np.concatenate(within)),
+                ],
+                names=names,
+            )
+
         for batch in batches:
             for start, texts in blocks(batch.column(1)):
                 split = [words(t) for t in texts]
                 lengths = np.array([len(t) for t in split])
                 flat = list(chain.from_iterable(split))
+                del split
                 at, symbols = lex.look_up(flat)
                 of = np.repeat(np.arange(len(texts)), lengths)
                 known = at >= 0
                 by_text = lambda x, of=of, n=len(texts): np.bincount(of, weights=x, minlength=n)
-                counted = by_text(np.where(known, lex.log_count[at], 0.0)) if len(lex.log_count) else np.zeros(len(texts))
+                logs = np.where(known, lex.log_count[at], 0.0) if len(lex.log_count) else np.zeros(len(at))
                 # Words with a symbol of their own have no share to take within a group.
-                grouped = symbols >= SYMBOLS - REST
-                within = by_text(np.where(grouped & known, lex.log_count[at], 0.0) - lex.log_group[symbols]) if len(lex.log_count) else -by_text(lex.log_group[symbols])
-                model = gru.score(weights.value, *_with_ends(symbols, lengths)) / np.log(10)
-                rows = row + np.arange(len(texts))
-                row += len(texts)
-                none = pa.nulls(len(texts), pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(rows),
-                        # No word holds a space: these keys match none, and are dealt evenly.
-                        pa.array([b" %d" % r for r in rows], pa.binary()),
-                        none,
-                        batch.column(0).slice(start, len(texts)),
-                        pa.array(lengths + 1),
-                        pa.array(by_text(known).astype(np.int64) + (lex.ends > 0)),
-                        pa.array(counted + lex.log_end - (lengths + 1) * lex.log_total),
-                        pa.array(model + within),
-                    ],
-                    names=names,
-                )
+                within = np.where(symbols >= SYMBOLS - REST, logs, 0.0) - lex.log_group[symbols]
+                # A copy of the ids, as a slice would hold on to the whole batch.
+                ids = batch.column(0).take(pa.array(np.arange(start, start + len(texts))))
+                held.append((ids, symbols, lengths, by_text(known), by_text(logs), by_text(within)))
                 rare = np.flatnonzero(~known)
                 if len(rare):
-                    table = pa.table({"row": rows[of[rare]], "word": pa.array([flat[k] for k in rare], pa.binary())})
+                    table = pa.table({"row": row + of[rare], "word": pa.array([flat[k] for k in rare], pa.binary())})
                     table = table.group_by(["row", "word"]).aggregate([([], "count_all")]).combine_chunks()
                     for b in table.to_batches():
                         n = len(b)
@@ -270,6 +281,14 @@ def score_documents(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text
                             [b["row"], b["word"], b["count_all"], pa.nulls(n, batch.schema.types[0]), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.float64()), pa.nulls(n, pa.float64())],
                             names=names,
                         )
+                row += len(texts)
+                tokens_held += len(flat) + len(texts)
+                del flat
+                if tokens_held >= HELD_TOKENS:
+                    yield out()
+                    held, tokens_held = [], 0
+        if held:
+            yield out()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     names = ["row", "word", "times", "doc_id", "n_tokens", "n_known", "base_score", "score"]

@@ -1,6 +1,7 @@
 """The recurrent model and the counts beside it, on invented sentences."""
 
 import math
+import types
 import zlib
 
 import numpy as np
@@ -116,3 +117,23 @@ def test_the_network_learns_from_every_training_document(spark, monkeypatch):
     monkeypatch.setattr(language_model, "PER_COPY", 100_000)
     language_model.score_documents(docs, learn=F.col("doc_id") >= 100)
     assert read == [(500 * 1001, 500 * 1001)]
+
+
+def _side_by_side():
+    """In place of log probabilities: how many texts the network reads in one go, as a power of ten."""
+    return lambda weights, symbols, offsets: np.full(len(offsets) - 1, -(len(offsets) - 1) * math.log(10))
+
+
+def test_the_network_reads_all_held_texts_side_by_side(spark, monkeypatch):
+    # 12 MB of few, long words in one task.
+    docs = spark.range(0, 12, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.concat(F.repeat(F.lit("x"), 1000), F.lit(" ")), 1000).alias("text"))
+    sizes = []
+    for held in (2_000_000, 5_000):
+        monkeypatch.setattr(language_model, "HELD_TOKENS", held, raising=False)
+        monkeypatch.setattr(language_model, "gru", types.SimpleNamespace(new_weights=gru.new_weights, train=gru.train, F32=gru.F32, score=_side_by_side()))
+        rows = language_model.score_documents(docs, F.lit(True)).collect()
+        assert sorted(r.doc_id for r in rows) == list(range(12))
+        assert {(r.n_tokens, r.n_known) for r in rows} == {(1001, 1001)}
+        sizes.append(max(round(-r.score) for r in rows))
+    assert sizes[0] == 12
+    assert sizes[1] < 12
